@@ -33,8 +33,12 @@ def build_regattas(cells: DataFrame) -> DataFrame:
     ``name`` is ``<league> - Runda <n>``; the ID is the stable ID of (league,
     season, round).  Different regattas may share an ID; both rows stay.
     """
-    a = annotate_cells(dedupe_cells(cells))
-    return sheet_catalog(a).filter("counted").select(
+    return regattas_from_catalog(sheet_catalog(annotate_cells(dedupe_cells(cells))))
+
+
+def regattas_from_catalog(catalog: DataFrame) -> DataFrame:
+    """Regatta rows of the counted sheets of a sheet catalog."""
+    return catalog.filter("counted").select(
         "season", "league", "round_no", "regatta_id",
         F.format_string("%s - Runda %d", F.col("league"), F.col("round_no")).alias("name"),
         "city", "path",
@@ -47,7 +51,12 @@ def build_races(cells: DataFrame) -> DataFrame:
     The race number comes from the header (``F2`` is 2 even when first); the
     final ``FNL`` is race 0 and flagged.  A sheet without races gives no rows.
     """
-    c = counted_cells(cells).filter(F.col("role").isin("race", "final"))
+    return races_from_counted(counted_cells(cells))
+
+
+def races_from_counted(counted: DataFrame) -> DataFrame:
+    """Race rows from annotated cells of counted sheets."""
+    c = counted.filter(F.col("role").isin("race", "final"))
     return c.dropDuplicates(["path", "col_no"]).select(
         *ROUND_KEY, "regatta_id",
         F.col("h").alias("race_label"),
@@ -59,7 +68,12 @@ def build_races(cells: DataFrame) -> DataFrame:
 
 def race_results_detail(cells: DataFrame) -> DataFrame:
     """Scored race cells of counted sheets, with every key and ID attached."""
-    c = scored_cells(counted_cells(cells))
+    return race_results_from_counted(counted_cells(cells))
+
+
+def race_results_from_counted(counted: DataFrame) -> DataFrame:
+    """Scored race result rows from annotated cells of counted sheets."""
+    c = scored_cells(counted)
     return c.select(
         *ROUND_KEY,
         F.col("h").alias("race_label"),
@@ -92,7 +106,12 @@ def build_regatta_results(cells: DataFrame) -> DataFrame:
     Only rows whose place cell holds an integer are kept (its first run of
     digits); a sheet without a place column gives no rows.
     """
-    c = counted_cells(cells).filter(F.col("role") == "place")
+    return regatta_results_from_counted(counted_cells(cells))
+
+
+def regatta_results_from_counted(counted: DataFrame) -> DataFrame:
+    """Regatta result rows from annotated cells of counted sheets."""
+    c = counted.filter(F.col("role") == "place")
     return (
         c.select(*ROUND_KEY, "row_no", "regatta_id", *team_columns(), overall_place("value").alias("place"))
         .filter(F.col("place").isNotNull())
