@@ -75,3 +75,39 @@ def read_round_exports(spark: SparkSession, root: str, table: str, schema: str)
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+REGATTA_RESULT_TYPES = {
+    "regatta_id": "long", "variant_id": "long", "place": "int",
+    "season": "int", "league": "string", "round_no": "int", "row_no": "int",
+}
+
+
+def merge_regatta_results(spark: SparkSession, folders, output: str | None = None) -> DataFrame:
+    """Union regatta result exports from several folder layouts.
+
+    Each folder is read once with its own header; header names are matched
+    case-insensitively; IDs and places are read as integers.  Files under
+    ``output`` (the merge's own output) are excluded, so a second run does not
+    read its first result back.
+    """
+    from sailleague.functions.labels import integral_number
+
+    parts = []
+    for folder in dict.fromkeys(f.rstrip("/") for f in folders):
+        df = spark.read.option("header", True).option("ignoreCorruptFiles", True).csv(folder)
+        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c.strip().lower()) for c in df.columns],
+                       F.col("_metadata.file_path").alias("_file"))
+        if output:
+            plain = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+            df = df.filter(~plain.contains(output.rstrip("/") + "/"))
+        cols = []
+        for name, typ in REGATTA_RESULT_TYPES.items():
+            if name not in df.columns:
+                cols.append(F.lit(None).cast(typ).alias(name))
+            elif typ == "string":
+                cols.append(F.col(name).alias(name))
+            else:
+                cols.append(integral_number(F.col(name), typ).alias(name))
+        parts.append(df.select(*cols))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
