@@ -398,7 +398,8 @@ FROM club_changes
 """
 
 LOAD_CLUB_CODES_SQL = """
-SELECT code, arg_max(name, seq) AS name, max(seq) AS seq FROM club_changes GROUP BY code
+SELECT c.code, c.name, c.seq
+FROM club_changes c JOIN (SELECT code, max(seq) AS seq FROM club_changes GROUP BY code) m USING (code, seq)
 """
 
 APPEND_TYPED_SQL = """
