@@ -34,7 +34,7 @@ def extract_club_mentions(cells: DataFrame) -> DataFrame:
     nor a name are dropped.
     """
     a = annotate_cells(dedupe_cells(cells))
-    rows = a.filter(~F.col("rejected")).dropDuplicates(["path", "row_no"]).select(
+    rows = a.filter(~F.col("rejected") & F.col("row_first")).select(
         "path", "row_no",
         F.coalesce(strip_ws(F.col("row_code")), F.lit("")).alias("raw_code"),
         clean_name(F.col("row_name")).alias("name"),

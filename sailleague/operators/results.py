@@ -33,7 +33,7 @@ def build_regattas(cells: DataFrame) -> DataFrame:
     ``name`` is ``<league> - Runda <n>``; the ID is the stable ID of (league,
     season, round).  Different regattas may share an ID; both rows stay.
     """
-    return regattas_from_catalog(sheet_catalog(annotate_cells(dedupe_cells(cells))))
+    return regattas_from_catalog(sheet_catalog(cells))
 
 
 def regattas_from_catalog(catalog: DataFrame) -> DataFrame:
@@ -121,7 +121,6 @@ def regatta_results_from_counted(counted: DataFrame) -> DataFrame:
 
 def sheet_rejects(cells: DataFrame) -> DataFrame:
     """Sheets that do not count, with the reason."""
-    a = annotate_cells(dedupe_cells(cells))
-    return sheet_catalog(a).filter(~F.col("counted")).select(
+    return sheet_catalog(cells).filter(~F.col("counted")).select(
         "path", "season", "league", "round_no", "reason"
     )

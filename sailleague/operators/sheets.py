@@ -91,8 +91,13 @@ def scan_result_tree(cells: DataFrame) -> DataFrame:
 
 
 def dedupe_cells(cells: DataFrame) -> DataFrame:
-    """Drop exact repeats (a file read twice) and partition the cells by path."""
-    return cells.dropDuplicates(CELL_KEY).repartition("path")
+    """Drop exact repeats (a file read twice) and partition the cells by path.
+
+    Repeats of a cell are copies in every column, so a distinct over whole
+    rows removes them; it runs as a hash aggregate that already combines
+    copies inside each input partition, before anything is shuffled.
+    """
+    return cells.distinct().repartition("path")
 
 
 def clean_header(header: Column | str = "header") -> Column:
@@ -112,7 +117,8 @@ def annotate_cells(cells: DataFrame) -> DataFrame:
     * ``max_place``: the integer part of the largest first number in any race
       or final cell of the sheet, 0 when there is none;
     * ``row_code``, ``row_name``, ``row_place``: the raw code, name and place
-      cells of the cell's row (NULL when the sheet or the row lacks them).
+      cells of the cell's row (NULL when the sheet or the row lacks them);
+    * ``row_first``: true for one cell of each row, to pick one row per team.
     """
     h = clean_header("header")
     is_race = h.rlike(RACE_HEADER)
@@ -166,6 +172,7 @@ def annotate_cells(cells: DataFrame) -> DataFrame:
         row_value("code_col").alias("row_code"),
         row_value("name_col").alias("row_name"),
         row_value("place_col").alias("row_place"),
+        (F.col("col_no") == F.min("col_no").over(by_row)).alias("row_first"),
     )
 
 
@@ -216,8 +223,7 @@ def conform_headers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     a = annotate_cells(dedupe_cells(cells))
     rows = (
-        a.filter(~F.col("rejected"))
-        .dropDuplicates(["path", "row_no"])
+        a.filter(~F.col("rejected") & F.col("row_first"))
         .select(
             "path", "row_no",
             F.col("row_code").alias("code"),
@@ -258,16 +264,20 @@ def unpivot_race_cells(cells: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def sheet_catalog(annotated: DataFrame) -> DataFrame:
+def sheet_catalog(cells: DataFrame) -> DataFrame:
     """One row per sheet with its path fields and whether it counts.
 
     A sheet counts when it has a round number and a code column and is the
     greatest path (binary order) among such sheets of its (season, league,
     round).  ``reason`` says why a sheet does not count.
+
+    Built from ``path``, ``header`` and ``modified_at`` alone, by an aggregate
+    that combines each input partition to one row per sheet before the
+    shuffle; repeated cells do not change the answer.
     """
-    per_path = annotated.groupBy("path").agg(
+    per_path = cells.groupBy("path").agg(
         F.max("modified_at").alias("modified_at"),
-        F.max(F.col("code_col").isNotNull()).alias("has_code"),
+        F.max(clean_header("header").isin(*CODE_HEADERS)).alias("has_code"),
     )
     f = path_fields("path")
     sheets = per_path.select(
@@ -291,7 +301,7 @@ def sheet_catalog(annotated: DataFrame) -> DataFrame:
 def counted_cells(cells: DataFrame) -> DataFrame:
     """Annotated cells of counted sheets, with season, league, round and IDs."""
     a = annotate_cells(dedupe_cells(cells))
-    counted = sheet_catalog(a).filter("counted").select(
+    counted = sheet_catalog(cells).filter("counted").select(
         "path", "season", "league", "round_no", "city", "regatta_id"
     )
     return a.join(counted, "path")

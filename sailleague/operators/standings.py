@@ -80,7 +80,11 @@ def season_totals(points: DataFrame) -> DataFrame:
 
 
 def season_standings(regatta_results: DataFrame, season=None, league=None) -> DataFrame:
-    """Season standings per league with a unique rank, sorted by rank."""
+    """Season standings per league with a unique rank (``season_rank``).
+
+    Rows are not sorted here, so the standings can feed further work without
+    a global sort; ``sorted_standings`` orders them for display.
+    """
     totals = season_totals(award_points(regatta_results, season, league))
     order = [F.col("season_points").desc()] + [F.col(f"best{k}").asc_nulls_first() for k in range(1, N_BEST + 1)]
     w = Window.partitionBy("season", "league").orderBy(*order, F.col("code_key").asc())
@@ -90,5 +94,35 @@ def season_standings(regatta_results: DataFrame, season=None, league=None) -> Da
             *[f"best{k}" for k in range(1, N_BEST + 1)],
             F.row_number().over(w).cast("int").alias("season_rank"),
         )
-        .orderBy("season", "league", "season_rank")
     )
+
+
+def sorted_standings(standings: DataFrame) -> DataFrame:
+    """Standings in display order: season, league, rank."""
+    return standings.orderBy("season", "league", "season_rank")
+
+
+def club_standings(team_standings: DataFrame, aliases: DataFrame, season=None, league=None) -> DataFrame:
+    """Club classification per league season from the team standings.
+
+    A registered club's teams (its alias code keys) add up: ``teams`` entered,
+    ``season_points`` summed, ``best_team_rank`` the best rank of any of its
+    teams.  ``club_rank`` orders clubs by points, then best team rank, then
+    club ID; no rank is shared.  Unregistered teams take no part.  The join
+    meets one row per team season, so a club entering every regatta costs
+    one row per team, not per result.
+    """
+    ts = _filter_season_league(team_standings, season, league)
+    per_club = (
+        ts.join(aliases.select("club_id", "code_key"), "code_key")
+        .groupBy("season", "league", "club_id")
+        .agg(
+            F.count(F.lit(1)).alias("teams"),
+            F.sum("season_points").cast("long").alias("season_points"),
+            F.min("season_rank").cast("int").alias("best_team_rank"),
+        )
+    )
+    w = Window.partitionBy("season", "league").orderBy(
+        F.col("season_points").desc(), F.col("best_team_rank").asc(), F.col("club_id").asc()
+    )
+    return per_club.withColumn("club_rank", F.row_number().over(w).cast("int"))

@@ -344,6 +344,25 @@ FROM totals
 
 STREAMING_SEASON_STANDINGS_SQL = SEASON_STANDINGS_SQL
 
+CLUB_STANDINGS_SQL = SHEET_CTES + """
+, team_ranks AS (
+  SELECT season, league, code_key, season_points,
+    row_number() OVER (PARTITION BY season, league ORDER BY season_points DESC,
+      best1 ASC NULLS FIRST, best2 ASC NULLS FIRST, best3 ASC NULLS FIRST, best4 ASC NULLS FIRST,
+      code_key ASC) AS season_rank
+  FROM totals
+),
+per_club AS (
+  SELECT t.season, t.league, a.club_id, count(*) AS teams, sum(t.season_points) AS season_points,
+    min(t.season_rank) AS best_team_rank
+  FROM team_ranks t JOIN aliases a USING (code_key)
+  GROUP BY t.season, t.league, a.club_id
+)
+SELECT season, league, club_id, teams, season_points, best_team_rank,
+  row_number() OVER (PARTITION BY season, league ORDER BY season_points DESC, best_team_rank ASC, club_id ASC) AS club_rank
+FROM per_club
+"""
+
 EXTRACT_CLUB_MENTIONS_SQL = SHEET_CTES + """
 SELECT path, row_no, code, code_key, name FROM mentions
 """
@@ -580,6 +599,7 @@ ORACLE_SQL = {
     "best_finishes": BEST_FINISHES_SQL,
     "season_standings": SEASON_STANDINGS_SQL,
     "streaming_season_standings": STREAMING_SEASON_STANDINGS_SQL,
+    "club_standings": CLUB_STANDINGS_SQL,
     "extract_club_mentions": EXTRACT_CLUB_MENTIONS_SQL,
     "distinct_club_pairs": DISTINCT_CLUB_PAIRS_SQL,
     "explode_club_aliases": EXPLODE_CLUB_ALIASES_SQL,

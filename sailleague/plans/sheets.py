@@ -89,11 +89,12 @@ def stable_id_keys(cells: DataFrame) -> DataFrame:
     f = sheets.path_fields("path")
     a = a.select("*", f["season"].alias("season"), f["league"].alias("league"), f["round_no"].alias("round_no"))
     a = a.filter(F.col("round_no").isNotNull())
-    regatta = a.dropDuplicates(["path"]).select(F.lit("regatta").alias("kind"), regatta_key("league", "season", "round_no").alias("key_text"))
+    tree = sheets.scan_result_tree(cells).filter(F.col("round_no").isNotNull())
+    regatta = tree.select(F.lit("regatta").alias("kind"), regatta_key("league", "season", "round_no").alias("key_text"))
     race = a.filter(F.col("role").isin("race", "final")).dropDuplicates(["path", "col_no"]).select(
         F.lit("race").alias("kind"), race_key("league", "season", "round_no", "race_no", "h").alias("key_text")
     )
-    variant = a.dropDuplicates(["path", "row_no"]).select(
+    variant = a.filter("row_first").select(
         F.lit("variant").alias("kind"),
         variant_key(clean_name(F.col("row_name")), code_key(F.col("row_code"))).alias("key_text"),
     )

@@ -35,5 +35,14 @@ def best_finishes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_standings(spark: SparkSession, folder: str, season=None, league=None) -> DataFrame:
-    """Season standings per league with a unique rank."""
-    return standings.season_standings(_regatta_results(spark, folder), season, league)
+    """Season standings per league with a unique rank, in rank order."""
+    return standings.sorted_standings(standings.season_standings(_regatta_results(spark, folder), season, league))
+
+
+def club_standings(spark: SparkSession, folder: str, season=None, league=None) -> DataFrame:
+    """Club classification per league season: the points of each club's teams."""
+    from sailleague.operators.clubs import explode_club_aliases
+    from sailleague.sources.tables import club_registry
+
+    teams = standings.season_standings(_regatta_results(spark, folder), season, league)
+    return standings.club_standings(teams, explode_club_aliases(club_registry(spark, folder)))

@@ -33,16 +33,17 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_round_exports(tables: dict[str, DataFrame], root: str) -> DataFrame:
+def write_round_exports(tables: dict[str, DataFrame], root: str, stage: bool = True) -> DataFrame:
     """Write each table as CSV with a header, one folder per (season, league, round).
 
     Only the rounds present in a table are replaced.  Returns one row per
-    (table, season, league, round) written with its row count, counted from
-    the staged copy that was written.
+    (table, season, league, round) written with its row count.  A table that
+    is not yet a written table is first staged as Parquet, so the export and
+    its counts read the same rows; pass ``stage=False`` for written tables.
     """
     counts = []
     for name, df in tables.items():
-        staged = write_table(df, f"{root}/_staged/{name}")
+        staged = write_table(df, f"{root}/_staged/{name}") if stage else df
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

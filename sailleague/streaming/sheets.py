@@ -100,8 +100,9 @@ class SheetStreamState:
     @staticmethod
     def round_results(staged: DataFrame) -> DataFrame:
         """Regatta results of the rounds in ``staged``, with a marker per round."""
-        annotated = sheets.annotate_cells(sheets.dedupe_cells(staged.drop(*ROUND)))
-        catalog = sheets.sheet_catalog(annotated)
+        cells = staged.drop(*ROUND)
+        annotated = sheets.annotate_cells(sheets.dedupe_cells(cells))
+        catalog = sheets.sheet_catalog(cells)
         counted = annotated.join(
             catalog.filter("counted").select("path", *ROUND, "city", "regatta_id"), "path"
         )
