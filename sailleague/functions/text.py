@@ -101,12 +101,14 @@ def fold_ascii(c: Column | str) -> Column:
     """
     src, dst, multi = _ascii_folding_tables()
     s = F.translate(_col(c), src, dst)
-    multi_class = "[" + "".join(multi) + "]"
     lookup = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
     expanded = F.array_join(
         F.transform(F.split(s, ""), lambda ch: F.coalesce(F.element_at(lookup, ch), ch)), ""
     )
-    s = F.when(s.rlike(multi_class), expanded).otherwise(s)
+    # Deleting the multi-letter characters with translate (a hash lookup per
+    # character) tells cheaply whether a string holds any of them.
+    has_multi = F.length(F.translate(s, "".join(multi), "")) < F.length(s)
+    s = F.when(has_multi, expanded).otherwise(s)
     return F.regexp_replace(s, r"[^\x{00}-\x{7F}]", "")
 
 

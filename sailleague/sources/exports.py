@@ -44,8 +44,10 @@ def write_round_exports(tables: dict[str, DataFrame], root: str, stage: bool = T
     counts = []
     for name, df in tables.items():
         staged = write_table(df, f"{root}/_staged/{name}") if stage else df
+        # One task per round writes that round's file, instead of every task
+        # writing a small file into every round folder it holds rows for.
         (
-            staged.write.mode("overwrite")
+            staged.repartition(*ROUND_PARTITIONS).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", True)
             .partitionBy(*ROUND_PARTITIONS)
