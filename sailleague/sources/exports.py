@@ -17,6 +17,19 @@ from pyspark.errors import AnalysisException
 ROUND_PARTITIONS = ["season", "league", "round_no"]
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """How many tasks write a partitioned export.
+
+    A per-round export costs one file per round however few bytes it holds,
+    so the write is spread by file count, not by size: at least one task per
+    core and per configured shuffle partition.  The count is explicit, which
+    keeps adaptive execution from merging a small-in-bytes table into one
+    task that would then create every round's file alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table."""
     df.write.mode(mode).parquet(path)
@@ -47,7 +60,7 @@ def write_round_exports(tables: dict[str, DataFrame], root: str, stage: bool = T
         # One task per round writes that round's file, instead of every task
         # writing a small file into every round folder it holds rows for.
         (
-            staged.repartition(*ROUND_PARTITIONS).write.mode("overwrite")
+            staged.repartition(writer_tasks(df.sparkSession), *ROUND_PARTITIONS).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", True)
             .partitionBy(*ROUND_PARTITIONS)
