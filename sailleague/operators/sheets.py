@@ -118,7 +118,8 @@ def annotate_cells(cells: DataFrame) -> DataFrame:
       or final cell of the sheet, 0 when there is none;
     * ``row_code``, ``row_name``, ``row_place``: the raw code, name and place
       cells of the cell's row (NULL when the sheet or the row lacks them);
-    * ``row_first``: true for one cell of each row, to pick one row per team.
+    * ``row_first``: true for one cell of each row, to pick one row per team;
+    * ``team``: the row's ``code_key``, cleaned ``name`` and ``variant_id``.
     """
     h = clean_header("header")
     is_race = h.rlike(RACE_HEADER)
@@ -164,7 +165,7 @@ def annotate_cells(cells: DataFrame) -> DataFrame:
     def row_value(col_name: str) -> Column:
         return F.max(F.when(F.col("col_no") == F.col(col_name), F.col("value"))).over(by_row)
 
-    return out.select(
+    with_rows = out.select(
         "*",
         role.alias("role"),
         race_no.cast("int").alias("race_no"),
@@ -174,6 +175,13 @@ def annotate_cells(cells: DataFrame) -> DataFrame:
         row_value("place_col").alias("row_place"),
         (F.col("col_no") == F.min("col_no").over(by_row)).alias("row_first"),
     )
+    # The team of a row is cleaned and hashed once, on the row's first cell,
+    # and handed to the row's other cells by a window over the same sorted
+    # partition (no further sort or shuffle).
+    ck = code_key(F.col("row_code"))
+    nm = clean_name(F.col("row_name"))
+    team = F.struct(ck.alias("code_key"), nm.alias("name"), stable_id(variant_key(nm, ck)).alias("variant_id"))
+    return with_rows.select("*", F.max(F.when(F.col("row_first"), team)).over(by_row).alias("team"))
 
 
 def classify_sheet_columns(cells: DataFrame) -> DataFrame:
@@ -271,11 +279,15 @@ def sheet_catalog(cells: DataFrame) -> DataFrame:
     greatest path (binary order) among such sheets of its (season, league,
     round).  ``reason`` says why a sheet does not count.
 
-    Built from ``path``, ``header`` and ``modified_at`` alone, by an aggregate
-    that combines each input partition to one row per sheet before the
-    shuffle; repeated cells do not change the answer.
+    Built from ``path``, ``header`` and ``modified_at`` alone, by aggregates
+    that combine each input partition to one row per sheet column, then per
+    sheet, before each shuffle; repeated cells do not change the answer.
     """
-    per_path = cells.groupBy("path").agg(
+    # Headers repeat down every row of a column, so cells are first reduced
+    # to their distinct (path, header) pairs; the header is cleaned once per
+    # pair instead of once per cell.
+    per_header = cells.groupBy("path", "header").agg(F.max("modified_at").alias("modified_at"))
+    per_path = per_header.groupBy("path").agg(
         F.max("modified_at").alias("modified_at"),
         F.max(clean_header("header").isin(*CODE_HEADERS)).alias("has_code"),
     )
@@ -308,14 +320,8 @@ def counted_cells(cells: DataFrame) -> DataFrame:
 
 
 def team_columns() -> list[Column]:
-    """code_key, name and variant_id of a cell's team row."""
-    ck = code_key(F.col("row_code"))
-    nm = clean_name(F.col("row_name"))
-    return [
-        ck.alias("code_key"),
-        nm.alias("name"),
-        stable_id(variant_key(nm, ck)).alias("variant_id"),
-    ]
+    """code_key, name and variant_id of a cell's team row (see ``annotate_cells``)."""
+    return [F.col(f"team.{c}").alias(c) for c in ("code_key", "name", "variant_id")]
 
 
 def race_id_column() -> Column:
