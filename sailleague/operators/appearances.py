@@ -161,8 +161,13 @@ def infer_appearances(roster: DataFrame, regatta_results: DataFrame, max_round:
     results = regatta_results.select(
         "season", "league", "code_key", "round_no", "regatta_id", "variant_id", F.col("place").alias("regatta_place")
     ).filter(F.col("round_no").between(1, max_round))
-    joined = rows.join(results, ["season", "league", "code_key"]).filter(
-        F.col("roster_round").isNull() | (F.col("roster_round") == F.col("round_no"))
+    # A row naming its round joins on that round too, so a team's rows meet
+    # only the one result of their round and a hot team is spread over its
+    # rounds.  Only rows without a round expand to the team's season.
+    team_round = ["season", "league", "code_key", "round_no"]
+    with_round = rows.filter(F.col("roster_round").isNotNull()).withColumn("round_no", F.col("roster_round"))
+    joined = with_round.join(results, team_round).unionByName(
+        rows.filter(F.col("roster_round").isNull()).join(results, ["season", "league", "code_key"])
     )
     sailor_id = stable_id(roster_sailor_key("league", "code", "full_name", "season"))
     with_ids = joined.select("*", sailor_id.alias("sailor_id"))
