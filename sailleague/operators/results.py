@@ -106,7 +106,7 @@ def build_regatta_results(cells: DataFrame) -> DataFrame:
     Only rows whose place cell holds an integer are kept (its first run of
     digits); a sheet without a place column gives no rows.
     """
-    return regatta_results_from_counted(counted_cells(cells))
+    return regatta_results_from_counted(counted_cells(cells, team_only=True))
 
 
 def regatta_results_from_counted(counted: DataFrame) -> DataFrame:

@@ -310,9 +310,29 @@ def sheet_catalog(cells: DataFrame) -> DataFrame:
     )
 
 
-def counted_cells(cells: DataFrame) -> DataFrame:
-    """Annotated cells of counted sheets, with season, league, round and IDs."""
-    a = annotate_cells(dedupe_cells(cells))
+def team_cells(cells: DataFrame) -> DataFrame:
+    """Only the cells of code, name and overall-place columns.
+
+    The roles of those columns, and each row's code, name and place, depend
+    on these cells alone, so jobs that need no race cell (regatta results and
+    everything scored from them) window over roughly a tenth of the cells.
+    The filter is per cell and runs before the first shuffle.
+    """
+    h = clean_header("header")
+    return cells.filter(
+        h.isin(*CODE_HEADERS, NAME_HEADER, PLACE_HEADER) | F.lower(h).isin(*PLACE_FALLBACK_HEADERS)
+    )
+
+
+def counted_cells(cells: DataFrame, team_only: bool = False) -> DataFrame:
+    """Annotated cells of counted sheets, with season, league, round and IDs.
+
+    With ``team_only`` only the code, name and place columns are annotated
+    (``team_cells``); their roles and row values are the same, while
+    ``max_place`` and ``row_first``, which need the other columns, are not
+    meaningful.
+    """
+    a = annotate_cells(dedupe_cells(team_cells(cells) if team_only else cells))
     counted = sheet_catalog(cells).filter("counted").select(
         "path", "season", "league", "round_no", "city", "regatta_id"
     )
