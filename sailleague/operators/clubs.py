@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sailleague.functions.ids import stable_id, variant_key
 from sailleague.functions.text import clean_name, code_key, strip_ws
-from sailleague.operators.sheets import annotate_cells, dedupe_cells
+from sailleague.operators.sheets import annotate_cells, dedupe_cells, team_cells
 
 # Code used when a row has neither a code nor a name with letters or digits.
 PLACEHOLDER_CODE = "TMP"
@@ -31,9 +31,10 @@ def extract_club_mentions(cells: DataFrame) -> DataFrame:
     One row per team row.  A blank code is derived from the name: upper-cased,
     letters A-Z and digits only, first six characters (``Blue Bay 2`` gives
     ``BLUEBA``), or ``TMP`` when nothing is left.  Rows with neither a code
-    nor a name are dropped.
+    nor a name are dropped.  Only code, name and place cells are read: a row
+    without any of them has neither a code nor a name.
     """
-    a = annotate_cells(dedupe_cells(cells))
+    a = annotate_cells(dedupe_cells(team_cells(cells)))
     rows = a.filter(~F.col("rejected") & F.col("row_first")).select(
         "path", "row_no",
         F.coalesce(strip_ws(F.col("row_code")), F.lit("")).alias("raw_code"),
