@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sailleague.functions.ids import appearance_key, roster_sailor_key, sailor_name_key, stable_id
 from sailleague.functions.labels import classify_league, extract_club_code, first_season, integral_number
 from sailleague.functions.text import code_key, full_name_key, squish, strip_ws
-from sailleague.operators.rosters import match_sailors, roster_regatta_keys, scan_rosters, usable_name
+from sailleague.operators.rosters import scan_rosters, usable_name
 from sailleague.operators.survey import coerce_survey_fields
 
 APPEARANCE_COLUMNS = ["sailor_id", "regatta_id", "code_key", "variant_id", "regatta_place", "training"]
@@ -117,15 +117,14 @@ def appearances_from_roster_list(
     round), codes to the *last* variant of the code.  Returns
     ``(appearances, rejects)`` where rejects carry the first failing test.
     """
-    from sailleague.operators.rosters import roster_reject_report
+    from sailleague.operators.rosters import keyed_roster_with_sailors, reject_reasons
 
-    matches = match_sailors(roster, sailors)
-    keyed = roster_regatta_keys(roster)
+    keyed = keyed_roster_with_sailors(roster, sailors)
     cat = regattas.select(
         F.col("season").alias("path_season"), F.col("league").alias("display_league"), "round_no", "regatta_id"
     )
     rows = (
-        keyed.join(matches.filter("matched").select("path", "row_no", "sailor_id"), ["path", "row_no"])
+        keyed.filter(F.col("sailor_id").isNotNull())
         .join(cat, ["path_season", "display_league", "round_no"])
         .select("sailor_id", "regatta_id", code_key("club").alias("code_key"))
     )
@@ -133,7 +132,7 @@ def appearances_from_roster_list(
         "sailor_id", "regatta_id", "code_key", "variant_id",
         F.lit(None).cast("int").alias("regatta_place"), F.lit(None).cast("string").alias("training"),
     )
-    return apps, roster_reject_report(roster, matches, regattas)
+    return apps, reject_reasons(keyed, regattas)
 
 
 def infer_appearances(roster: DataFrame, regatta_results: DataFrame, max_round: int = 12) -> DataFrame:

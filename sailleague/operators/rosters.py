@@ -150,19 +150,34 @@ def match_sailors(roster: DataFrame, sailors: DataFrame) -> DataFrame:
     A key held by several listed sailors resolves to the greatest sailor ID.
     Every roster row with a name is returned, matched or not.
     """
-    master = (
-        sailors.select(full_name_key("first_name", "last_name").alias("name_key"), "sailor_id")
-        .groupBy("name_key")
-        .agg(F.max("sailor_id").alias("sailor_id"))
-    )
     rows = roster.filter(F.col("sailor").isNotNull()).select(
         "path", "row_no", fold_name("sailor").alias("name_key")
     )
-    return rows.join(master, "name_key", "left").select(
+    return rows.join(sailor_keys(sailors), "name_key", "left").select(
         "path", "row_no", "name_key", "sailor_id", F.col("sailor_id").isNotNull().alias("matched")
     )
 
 
+def sailor_keys(sailors: DataFrame) -> DataFrame:
+    """One sailor ID per folded full name: the greatest of the namesakes."""
+    return (
+        sailors.select(full_name_key("first_name", "last_name").alias("name_key"), "sailor_id")
+        .groupBy("name_key")
+        .agg(F.max("sailor_id").alias("sailor_id"))
+    )
+
+
+def keyed_roster_with_sailors(roster: DataFrame, sailors: DataFrame) -> DataFrame:
+    """``roster_regatta_keys`` with the matched ``sailor_id`` (NULL if none).
+
+    The folded name is computed beside the regatta keys and joined to the
+    sailor list directly, so the roster is not joined back to itself by row.
+    """
+    keyed = roster_regatta_keys(roster)
+    name_key = F.when(F.col("sailor").isNotNull(), fold_name("sailor"))
+    return keyed.select("*", name_key.alias("name_key")).join(sailor_keys(sailors), "name_key", "left")
+
+
 def resolve_roster_ids(roster: DataFrame, sailors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Roster names resolved to IDs by exact normalized full name.
 
@@ -222,26 +237,27 @@ def roster_regatta_keys(roster: DataFrame) -> DataFrame:
     )
 
 
-def roster_reject_report(roster: DataFrame, matches: DataFrame, regattas: DataFrame) -> DataFrame:
+def roster_reject_report(roster: DataFrame, sailors: DataFrame, regattas: DataFrame) -> DataFrame:
     """Roster rows that cannot become appearances, with the first failing test.
 
     Tests in order: ``no_name``, ``no_sailor`` (no folded-name match),
     ``no_round`` (round is not an integer), ``no_regatta`` (no regatta of that
     season, league and round).
     """
-    keyed = roster_regatta_keys(roster)
+    return reject_reasons(keyed_roster_with_sailors(roster, sailors), regattas)
+
+
+def reject_reasons(keyed: DataFrame, regattas: DataFrame) -> DataFrame:
+    """The first failing test of each keyed roster row (``keyed_roster_with_sailors``)."""
     cat = regattas.select(
         F.col("season").alias("path_season"), F.col("league").alias("display_league"), "round_no",
         F.lit(True).alias("_has_regatta"),
     ).distinct()
-    m = matches.select("path", "row_no", "matched")
     name = strip_ws(F.col("sailor"))
-    joined = keyed.join(m, ["path", "row_no"], "left").join(
-        cat, ["path_season", "display_league", "round_no"], "left"
-    )
+    joined = keyed.join(cat, ["path_season", "display_league", "round_no"], "left")
     reason = (
         F.when(~usable_name(name), "no_name")
-        .when(~F.coalesce(F.col("matched"), F.lit(False)), "no_sailor")
+        .when(F.col("sailor_id").isNull(), "no_sailor")
         .when(F.col("round_no").isNull(), "no_round")
         .when(F.col("_has_regatta").isNull(), "no_regatta")
     )

@@ -67,10 +67,8 @@ def scan_rosters(spark: SparkSession, folder: str, league=None, season=None) ->
 
 def roster_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows that cannot become appearances, with the first reason."""
-    roster = roster_rows(spark, folder)
-    matches = rosters.match_sailors(roster, sailor_master(spark, folder))
     regattas = results.build_regattas(sheet_cells(spark, folder))
-    return rosters.roster_reject_report(roster, matches, regattas)
+    return rosters.roster_reject_report(roster_rows(spark, folder), sailor_master(spark, folder), regattas)
 
 
 def extract_club_codes(spark: SparkSession, folder: str) -> DataFrame:
