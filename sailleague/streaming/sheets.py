@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sailleague.operators import results, sheets, standings
-from sailleague.sources.exports import read_table_if_exists
+from sailleague.sources.exports import read_table_if_exists, writer_tasks
 
 CELL_SCHEMA = "path string, row_no int, col_no int, header string, value string, modified_at timestamp"
 ROUND = ["season", "league", "round_no"]
@@ -81,10 +81,13 @@ class SheetStreamState:
         staged_path = self.staging(batch_id)
         merged.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        _dynamic(staged.write.partitionBy(*ROUND)).parquet(self.store)
+        # Each round's partition is written by one task, as one file, instead
+        # of a small file from every task that holds a few of its cells.
+        tasks = writer_tasks(spark)
+        _dynamic(staged.repartition(tasks, *ROUND).write.partitionBy(*ROUND)).parquet(self.store)
 
         round_results = self.round_results(staged)
-        _dynamic(round_results.write.partitionBy(*ROUND)).parquet(self.results)
+        _dynamic(round_results.repartition(tasks, *ROUND).write.partitionBy(*ROUND)).parquet(self.results)
 
         season_leagues = rounds.select("season", "league").distinct()
         all_results = self.read_results(spark).join(season_leagues, ["season", "league"], "left_semi")
@@ -101,7 +104,7 @@ class SheetStreamState:
     def round_results(staged: DataFrame) -> DataFrame:
         """Regatta results of the rounds in ``staged``, with a marker per round."""
         cells = staged.drop(*ROUND)
-        annotated = sheets.annotate_cells(sheets.dedupe_cells(cells))
+        annotated = sheets.annotate_cells(sheets.dedupe_cells(sheets.team_cells(cells)))
         catalog = sheets.sheet_catalog(cells)
         counted = annotated.join(
             catalog.filter("counted").select("path", *ROUND, "city", "regatta_id"), "path"
