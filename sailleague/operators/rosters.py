@@ -170,12 +170,19 @@ def sailor_keys(sailors: DataFrame) -> DataFrame:
 def keyed_roster_with_sailors(roster: DataFrame, sailors: DataFrame) -> DataFrame:
     """``roster_regatta_keys`` with the matched ``sailor_id`` (NULL if none).
 
-    The folded name is computed beside the regatta keys and joined to the
-    sailor list directly, so the roster is not joined back to itself by row.
+    A sailor's name repeats on every roster line of the sailor, so names are
+    folded once per distinct spelling (a map-side combined distinct) and
+    matched to the sailor list there; the roster rows then take the ID by
+    their raw name, and the roster is not joined back to itself by row.
     """
     keyed = roster_regatta_keys(roster)
-    name_key = F.when(F.col("sailor").isNotNull(), fold_name("sailor"))
-    return keyed.select("*", name_key.alias("name_key")).join(sailor_keys(sailors), "name_key", "left")
+    spellings = keyed.select("sailor").filter(F.col("sailor").isNotNull()).distinct()
+    ids = (
+        spellings.select("sailor", fold_name("sailor").alias("name_key"))
+        .join(sailor_keys(sailors), "name_key")
+        .select("sailor", "sailor_id")
+    )
+    return keyed.join(ids, "sailor", "left")
 
 
 def resolve_roster_ids(roster: DataFrame, sailors: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,21 @@ def _picks(spark: SparkSession, folder: str) -> DataFrame:
     return clubs.pick_variant_per_code(variants)
 
 
+def _written_regattas(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The regatta table, written once under ``out`` for the job's several outputs.
+
+    A job that writes appearances and rejects runs one Spark job per output;
+    the small lookups they share (one row per round, one per code) are built
+    from the sheets once and read back, instead of once per output.
+    """
+    return write_table(results.build_regattas(sheet_cells(spark, folder)), f"{out}/_work/regattas")
+
+
+def _written_picks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The chosen variant per code, written once under ``out`` (see ``_written_regattas``)."""
+    return write_table(_picks(spark, folder), f"{out}/_work/variant_picks")
+
+
 def coerce_survey_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Typed survey rows (IDs and place as integers); bad rows dropped."""
     kept, _ = survey.coerce_survey_fields(survey_answers(spark, folder))
@@ -43,7 +58,8 @@ def appearances_from_survey(spark: SparkSession, folder: str, out_dir: str | Non
     codes under ``out_dir``; returns the written appearances.
     """
     out = out_dir or new_run_dir(spark, "appearances_survey")
-    apps, rejects, unknown = appearances.appearances_from_survey(survey_answers(spark, folder), _picks(spark, folder))
+    picks = _written_picks(spark, folder, out)
+    apps, rejects, unknown = appearances.appearances_from_survey(survey_answers(spark, folder), picks)
     write_table(rejects, f"{out}/rejects")
     write_table(unknown, f"{out}/unknown_codes")
     return write_table(apps, f"{out}/appearances")
@@ -52,9 +68,9 @@ def appearances_from_survey(spark: SparkSession, folder: str, out_dir: str | Non
 def appearances_from_roster_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Appearances from league season rosters; writes table and rejects."""
     out = out_dir or new_run_dir(spark, "appearances_roster")
-    regattas = results.build_regattas(sheet_cells(spark, folder))
     apps, rejects = appearances.appearances_from_roster_list(
-        roster_rows(spark, folder), sailor_master(spark, folder), regattas, _picks(spark, folder)
+        roster_rows(spark, folder), sailor_master(spark, folder),
+        _written_regattas(spark, folder, out), _written_picks(spark, folder, out),
     )
     write_table(rejects, f"{out}/rejects")
     return write_table(apps, f"{out}/appearances")
@@ -63,9 +79,8 @@ def appearances_from_roster_list(spark: SparkSession, folder: str, out_dir: str
 def appearances_from_entries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Appearances from entry forms; writes table and rejects."""
     out = out_dir or new_run_dir(spark, "appearances_entries")
-    regattas = results.build_regattas(sheet_cells(spark, folder))
     apps, rejects = appearances.appearances_from_entries(
-        participant_entries(spark, folder), regattas, _picks(spark, folder)
+        participant_entries(spark, folder), _written_regattas(spark, folder, out), _written_picks(spark, folder, out)
     )
     write_table(rejects, f"{out}/rejects")
     return write_table(apps, f"{out}/appearances")
