@@ -73,7 +73,13 @@ def build_club_variants_job(spark: SparkSession, folder: str, out_dir: str | Non
     root by default) and returns the written variants.
     """
     out = out_dir or new_run_dir(spark, "club_variants")
-    variants, unmapped = club_variants(spark, folder)
+    # The variants and the unmapped codes are two outputs of the same pairs;
+    # the pairs (one row per code key and name) are built from the sheets
+    # once and read back for both.
+    pairs = write_table(
+        clubs.distinct_club_pairs(clubs.extract_club_mentions(sheet_cells(spark, folder))), f"{out}/_work/pairs"
+    )
+    variants, unmapped = clubs.build_club_variants(pairs, clubs.explode_club_aliases(club_registry(spark, folder)))
     written = write_table(variants, f"{out}/club_variants")
     write_table(unmapped, f"{out}/unmapped_codes")
     clubs.insert_statements(written).select("statement").write.mode("overwrite").text(f"{out}/insert_statements")
