@@ -58,3 +58,11 @@ def test_one_shuffle_of_cells_by_sheet(spark):
     text = plan_text(sh.build_race_results(spark, data_dir("sf0.001")))
     assert text.count("hashpartitioning(path") >= 1
     assert "SortAggregate" not in text
+
+
+def test_regatta_results_read_team_columns_only(spark):
+    # Regatta results need only the code, name and place columns; the header
+    # filter must sit below the windows, as a filter next to the scan.
+    text = plan_text(sh.build_regatta_results(spark, data_dir("sf0.001")))
+    filters = [line for line in text.splitlines() if line.startswith("Condition") and "Skrót" in line]
+    assert filters and all("M-sce" in line for line in filters), filters
