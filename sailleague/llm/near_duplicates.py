@@ -66,15 +66,24 @@ def shingle_sets(words: Words, width: int = SHINGLE) -> tuple[np.ndarray, np.nda
     return runs[new], np.bincount(owner[new], minlength=len(count))
 
 
+def set_digests(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two 64-bit digests of each set."""
+    digests = np.zeros((len(sizes), 2), dtype=U64)
+    some = sizes > 0
+    for k, salt in enumerate((11, 12) if some.any() else ()):
+        digests[some, k] = np.add.reduceat(mix64(sets ^ mix64(np.array([salt], dtype=U64))), (np.cumsum(sizes) - sizes)[some])
+    return digests
+
+
 def _set_blocks(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """Documents in blocks: keys, set sizes, the distinct shingles with their numbers of documents, and each set as places among them."""
     rows = docs.select(F.col(key), F.col(text).cast("string"))
-    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(rows.schema[0].dataType)), *T.StructType.fromDDL("sizes binary, places binary, keys binary, values binary")])
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(rows.schema[0].dataType)), *T.StructType.fromDDL("sizes binary, digests binary, places binary, keys binary, values binary")])
 
     def row(parts, block):
         docs = pa.concat_arrays([p[0] for p in parts])
         keys, places = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
-        packed = pack(np.concatenate([p[2] for p in parts])), pack(places.astype(np.int32), True), pack(keys, True), pack(np.bincount(places, minlength=len(keys)).astype(float))
+        packed = pack(np.concatenate([p[2] for p in parts])), pack(np.concatenate([p[3] for p in parts]).ravel()), pack(places.astype(np.int32), True), pack(keys, True), pack(np.bincount(places, minlength=len(keys)).astype(float))
         columns = [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), *(pa.array([x], pa.binary()) for x in packed)]
         return pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
@@ -84,7 +93,8 @@ def _set_blocks(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
         block, held, parts = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
             for part in text_slices(batch, 1):
-                parts.append((part.column(0), *shingle_sets(split_words(text_column(part, 1), NOT_BLANK), width)))
+                sets, sizes = shingle_sets(split_words(text_column(part, 1), NOT_BLANK), width)
+                parts.append((part.column(0), sets, sizes, set_digests(sets, sizes)))
                 held += len(parts[-1][1])
                 if held >= BLOCK_SHINGLES:
                     yield row(parts, block)
@@ -98,22 +108,19 @@ def _set_blocks(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
 def _sets(docs: DataFrame, key: str, text: str, width: int, similar: int) -> DataFrame:
     """Per document: its key, set size, a 128-bit digest of the set, and its shared shingles by rarity if it can have a link."""
     blocks = _set_blocks(docs, key, text, width)
-    rows = blocks.drop("values").join(by_block(sum_by_key(blocks, "shingle-counts"), "parts"), "block", "left")
+    counts = by_block(sum_by_key(blocks, "shingle-counts"), "parts", "common")
+    rows = blocks.drop("keys", "values").join(counts, "block", "left")
     schema = T.StructType([T.StructField("doc", blocks.schema["docs"].dataType.elementType), *T.StructType.fromDDL("size long, digest_a long, digest_b long, shared binary")])
 
     def run(batches):
         for batch in batches:
-            for _, docs, sizes, places, keys, parts in rows_of(batch):
-                sizes, places, keys = unpack(sizes, np.int64), unpack(places, np.int32, True), unpack(keys, U64, True)
+            for _, docs, sizes, digests, places, parts in rows_of(batch):
+                sizes, places = unpack(sizes, np.int64), unpack(places, np.int32, True)
                 counts = joined(parts)[0]
-                starts = np.cumsum(sizes) - sizes
-                some = sizes > 0
-                digests = []
-                for salt in (11, 12):
-                    digest = np.zeros(len(sizes), dtype=U64)
-                    if some.any():
-                        digest[some] = np.add.reduceat(mix64(keys ^ mix64(np.array([salt], dtype=U64)))[places], starts[some])
-                    digests.append(digest.view(np.int64))
+                keys = np.zeros(len(counts), dtype=U64)
+                keys[counts > 1] = np.concatenate([np.zeros(0, dtype=U64), *(unpack(p["common"], U64, True) for p in parts or [])])
+                starts, some = np.cumsum(sizes) - sizes, sizes > 0
+                digests = unpack(digests, np.int64).reshape(-1, 2).T
                 elsewhere = counts[places] > 1
                 shared = np.concatenate(([0], np.cumsum(elsewhere)))
                 shared = shared[starts + sizes] - shared[starts]

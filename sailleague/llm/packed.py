@@ -61,7 +61,8 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
     ``blocks`` has ``block`` and, packed, ``keys`` (distinct, ascending) and
     ``values`` (``width`` doubles for each key).  In the table, ``totals`` are those of the block's keys
     in that range, and ``first`` tells which of them no earlier row of the range
-    had with a first value above 0, so each such key is marked once.
+    had with a first value above 0, so each such key is marked once.  ``common``
+    holds those of the block's keys whose first total is at least 2.
     """
     ranges = key_ranges(blocks.sparkSession)
 
@@ -86,9 +87,10 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
         start, out = 0, []
         for r in rows:
             end = start + int.from_bytes(r[2][:8], "little")
-            out.append((r[0], r[1], pack(totals[at[start:end]].ravel()), np.packbits(first[start:end]).tobytes()))
+            own = totals[at[start:end]]
+            out.append((r[0], r[1], pack(own.ravel()), np.packbits(first[start:end]).tobytes(), pack(keys[start:end][own[:, 0] >= 2], True)))
             start = end
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["range", "block", "totals", "first"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["range", "block", "totals", "first", "common"])
 
     def add(batches):
         held = []
@@ -103,12 +105,12 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
 
     dealt = blocks.select("block", "keys", "values").mapInArrow(split, "range long, block long, keys binary, values binary")
     dealt = dealt.repartition(max(1, ranges // 4), "range").sortWithinPartitions("range", "block")
-    return write_table(dealt.mapInArrow(add, "range long, block long, totals binary, first binary"), name)
+    return write_table(dealt.mapInArrow(add, "range long, block long, totals binary, first binary, common binary"), name)
 
 
-def by_block(totals: DataFrame, name: str) -> DataFrame:
-    """The rows of each block brought together: ``block`` and an array of (range, totals, first) in key order."""
-    return totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals", "first"))).alias(name))
+def by_block(totals: DataFrame, name: str, *fields: str) -> DataFrame:
+    """The rows of each block brought together: ``block`` and an array of (range, totals, first and more fields) in key order."""
+    return totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals", "first", *fields))).alias(name))
 
 
 def joined(parts: list[dict] | None, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
