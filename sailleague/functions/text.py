@@ -88,7 +88,7 @@ def _ascii_folding_tables() -> tuple[str, str, dict[str, str]]:
         if len(kept) == 1:
             src.append(ch)
             dst.append(kept)
-        elif cp < 0x10000:
+        else:
             multi[ch] = kept
     return "".join(src), "".join(dst), multi
 
@@ -103,7 +103,7 @@ def fold_ascii(c: Column | str) -> Column:
     s = F.translate(_col(c), src, dst)
     lookup = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
     expanded = F.array_join(
-        F.transform(F.split(s, ""), lambda ch: F.coalesce(F.element_at(lookup, ch), ch)), ""
+        F.transform(F.regexp_extract_all(s, F.lit("(?s)."), 0), lambda ch: F.coalesce(F.element_at(lookup, ch), ch)), ""
     )
     # Deleting the multi-letter characters with translate (a hash lookup per
     # character) tells cheaply whether a string holds any of them.

@@ -135,12 +135,12 @@ def appearances_from_roster_list(
     return apps, reject_reasons(keyed, regattas)
 
 
-def infer_appearances(roster: DataFrame, regatta_results: DataFrame, max_round: int = 12) -> DataFrame:
+def infer_appearances(roster: DataFrame, regatta_results: DataFrame) -> DataFrame:
     """Rounds each rostered sailor sailed, inferred from the team's results.
 
     League and season come from the roster file name.  A row with a round is
     kept when the team has a result in that round; a row without one expands
-    to every round 1..``max_round`` in which the team has a result.  The
+    to every numbered round in which the team has a result.  The
     sailor ID hashes (league, code, full name, season); the appearance ID
     hashes (league, code, season, round, sailor ID).  The team's regatta
     place is attached.
@@ -159,7 +159,7 @@ def infer_appearances(roster: DataFrame, regatta_results: DataFrame, max_round:
     )
     results = regatta_results.select(
         "season", "league", "code_key", "round_no", "regatta_id", "variant_id", F.col("place").alias("regatta_place")
-    ).filter(F.col("round_no").between(1, max_round))
+    ).filter(F.col("round_no").isNotNull())
     # A row naming its round joins on that round too, so a team's rows meet
     # only the one result of their round and a hot team is spread over its
     # rounds.  Only rows without a round expand to the team's season.

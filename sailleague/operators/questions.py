@@ -184,10 +184,16 @@ def best_by_league(points: DataFrame, sailors: DataFrame, boat_role=None) -> Dat
     return p.groupBy("league", "sailor_id").agg(F.max("points").cast("int").alias("max_points"))
 
 
+def with_boat(df: DataFrame) -> DataFrame:
+    """Add ``boat``: the boat's number, or the team's code where results carry no number (0)."""
+    number = F.coalesce(F.col("boat_no").cast("string"), F.lit("0"))
+    return df.withColumn("boat", F.when(number == "0", F.col("code_key")).otherwise(number))
+
+
 def boat_average_place(race_results: DataFrame, regatta_id=None) -> DataFrame:
     """Average place per boat over each regatta's races."""
-    rr = _eq(race_results, "regatta_id", regatta_id)
-    return rr.groupBy("regatta_id", *ROUND_KEY, "boat_no").agg(
+    rr = with_boat(_eq(race_results, "regatta_id", regatta_id))
+    return rr.groupBy("regatta_id", *ROUND_KEY, "boat").agg(
         F.round(F.avg(F.col("place").cast("double")), 6).alias("avg_place"),
         F.count(F.lit(1)).alias("n_results"),
     )
@@ -197,15 +203,15 @@ def best_sailor_on_worst_boat(race_results: DataFrame, crew: DataFrame, regatta_
     """In each regatta, the boat with the worst average place and the sailor
     with the best average place on that boat.
 
-    Ties: the greatest boat number among equally bad boats, the least sailor ID
+    Ties: the greatest boat name among equally bad boats, the least sailor ID
     among equally good sailors.
     """
     boats = boat_average_place(race_results, regatta_id)
     worst = boats.groupBy("regatta_id", *ROUND_KEY).agg(
-        F.max(F.struct("avg_place", "boat_no")).alias("w")
-    ).select("regatta_id", *ROUND_KEY, F.col("w.boat_no").alias("boat_no"), F.col("w.avg_place").alias("boat_avg_place"))
-    on_boat = _eq(crew, "regatta_id", regatta_id).join(
-        worst.select("regatta_id", *ROUND_KEY, "boat_no"), ["regatta_id", *ROUND_KEY, "boat_no"], "left_semi"
+        F.max(F.struct("avg_place", "boat")).alias("w")
+    ).select("regatta_id", *ROUND_KEY, F.col("w.boat").alias("boat"), F.col("w.avg_place").alias("boat_avg_place"))
+    on_boat = with_boat(_eq(crew, "regatta_id", regatta_id)).join(
+        worst.select("regatta_id", *ROUND_KEY, "boat"), ["regatta_id", *ROUND_KEY, "boat"], "left_semi"
     )
     per_sailor = on_boat.groupBy("regatta_id", *ROUND_KEY, "sailor_id").agg(
         F.round(F.avg(F.col("place").cast("double")), 6).alias("sailor_avg_place")
@@ -222,8 +228,8 @@ def most_even_round(race_results: DataFrame, season=None) -> DataFrame:
     ``boat_stddev`` is the population deviation of the boats' average places;
     ``place_stddev`` that of the raw places.  Ties go to the lower round.
     """
-    rr = _eq(race_results, "season", season)
-    boats = rr.groupBy(*ROUND_KEY, "boat_no").agg(F.avg(F.col("place").cast("double")).alias("boat_avg"))
+    rr = with_boat(_eq(race_results, "season", season))
+    boats = rr.groupBy(*ROUND_KEY, "boat").agg(F.avg(F.col("place").cast("double")).alias("boat_avg"))
     spread = boats.groupBy(*ROUND_KEY).agg(F.round(F.stddev_pop("boat_avg"), 6).alias("boat_stddev"))
     raw = rr.groupBy(*ROUND_KEY).agg(F.round(F.stddev_pop(F.col("place").cast("double")), 6).alias("place_stddev"))
     rounds = spread.join(raw, ROUND_KEY)

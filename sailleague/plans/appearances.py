@@ -33,15 +33,21 @@ def _written_picks(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return write_table(_picks(spark, folder), f"{out}/_work/variant_picks")
 
 
-def coerce_survey_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed survey rows (IDs and place as integers); bad rows dropped."""
-    kept, _ = survey.coerce_survey_fields(survey_answers(spark, folder))
+def coerce_survey_fields(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed survey rows (IDs and place as integers); dropped rows are written to ``rejects`` under ``out_dir``."""
+    kept, rejects = survey.coerce_survey_fields(survey_answers(spark, folder))
+    write_table(rejects, f"{out_dir or new_run_dir(spark, 'survey_fields')}/rejects")
     return kept
 
 
-def match_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Every survey row with the first variant of its code, known or not."""
-    rows, _ = appearances.match_variants(survey_answers(spark, folder), _picks(spark, folder))
+def match_variants(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every survey row with the first variant of its code, known or not.
+
+    The distinct unknown codes are written, sorted, to ``unknown_codes`` under ``out_dir``.
+    """
+    out = out_dir or new_run_dir(spark, "match_variants")
+    rows, unknown = appearances.match_variants(survey_answers(spark, folder), _written_picks(spark, folder, out))
+    write_table(unknown, f"{out}/unknown_codes")
     return rows
 
 
@@ -106,10 +112,10 @@ def write_table_and_rejects(
     slug = spark.range(1).select(ascii_slug(F.lit(label)).alias("slug")).first()["slug"]
     staged = write_table(apps, f"{out}/_staged/table")
     staged_rejects = write_table(rejects, f"{out}/_staged/rejects")
-    write_csv(staged, f"{out}/wystepowanie_{slug}")
+    write_csv(staged, f"{out}/appearances_{slug}")
     written = [staged.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("table").alias("kind"), "n_rows")]
     if not staged_rejects.isEmpty():
-        write_csv(staged_rejects, f"{out}/wystepowanie_{slug}_rejects")
+        write_csv(staged_rejects, f"{out}/appearances_{slug}_rejects")
         written.append(
             staged_rejects.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("rejects").alias("kind"), "n_rows")
         )

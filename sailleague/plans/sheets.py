@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sailleague.functions.ids import race_key, regatta_key, stable_id, variant_key
 from sailleague.functions.text import clean_name, code_key
 from sailleague.operators import results, sheets
+from sailleague.session import new_run_dir
+from sailleague.sources.exports import write_table
 from sailleague.sources.tables import sheet_cells
 
 
@@ -42,9 +44,10 @@ def unpivot_race_cells(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.unpivot_race_cells(sheet_cells(spark, folder))
 
 
-def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical code, name and place cells per team row."""
-    rows, _ = sheets.conform_headers(sheet_cells(spark, folder))
+def conform_headers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Canonical code, name and place cells per team row; sheets without a code column go to ``rejects`` under ``out_dir``."""
+    rows, rejects = sheets.conform_headers(sheet_cells(spark, folder))
+    write_table(rejects, f"{out_dir or new_run_dir(spark, 'conform_headers')}/rejects")
     return rows
 
 

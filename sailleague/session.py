@@ -57,6 +57,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sailleague-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -16,9 +16,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Widest sheet a reader accepts; wider lines are cut and the file reported.
-MAX_COLUMNS = 64
-WIDE_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
 # Bytes that cp1250 leaves undefined; a file holding one is read as Latin-1.
 CP1250_UNDEFINED = ("81", "83", "88", "90", "98")
 
@@ -67,10 +64,14 @@ def cells_from_text(files: DataFrame, modified_at: Column | None = None) -> tupl
 
     ``files`` has ``path`` and ``text``.  Returns ``(cells, rejects)``: cells
     ``(path, row_no, col_no, header, value, modified_at)`` with ``row_no``
-    counting data lines from 1; rejects list empty files and files wider
-    than ``MAX_COLUMNS``.  Quoted commas are handled; line breaks inside
-    quotes are not.
+    counting data lines from 1; rejects list empty files.  A column with an
+    empty header keeps its place.  Lines are parsed at the width of the widest
+    header, which is looked up first.  Quoted commas are handled; line breaks
+    inside quotes are not.
     """
+    head = F.split_part(F.col("text"), F.lit("\n"), F.lit(1))
+    widest = files.agg(F.max(F.size(F.split(head, ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(widest))
     stamp = modified_at if modified_at is not None else F.current_timestamp()
     lines = files.select(
         "path",
@@ -79,13 +80,12 @@ def cells_from_text(files: DataFrame, modified_at: Column | None = None) -> tupl
     )
     parsed = lines.select(
         "path", "line_no", "line", "modified_at",
-        F.from_csv(F.col("line"), WIDE_SCHEMA).alias("f"),
-        F.size(F.split(F.col("line"), ",")).alias("n_raw"),
+        F.from_csv(F.col("line"), schema).alias("f"),
     )
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_COLUMNS)])
+    fields = F.array(*[F.col(f"f.c{i}") for i in range(widest)])
     header = parsed.filter(F.col("line_no") == 0).select(
         "path", fields.alias("header_fields"),
-        F.size(F.filter(fields, lambda x: x.isNotNull())).alias("width"),
+        F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1))).alias("width"),
     )
     body = parsed.filter((F.col("line_no") > 0) & (F.col("line") != "")).select(
         "path", F.col("line_no").alias("row_no"), fields.alias("value_fields"), "modified_at"
@@ -100,13 +100,10 @@ def cells_from_text(files: DataFrame, modified_at: Column | None = None) -> tupl
     ).filter(F.col("col_no") < F.col("width"))
     cells = cells.select(
         "path", F.col("row_no").cast("int"), F.col("col_no").cast("int"),
-        F.col("hv.h").alias("header"), F.coalesce(F.col("hv.v"), F.lit("")).alias("value"), "modified_at",
-    )
-    too_wide = parsed.filter((F.col("line_no") == 0) & (F.col("n_raw") > MAX_COLUMNS)).select(
-        "path", F.lit("wider than the reader accepts").alias("reason")
+        F.coalesce(F.col("hv.h"), F.lit("")).alias("header"), F.coalesce(F.col("hv.v"), F.lit("")).alias("value"), "modified_at",
     )
     empty = files.filter(F.length(F.trim(F.col("text"))) == 0).select("path", F.lit("empty file").alias("reason"))
-    return cells, too_wide.unionByName(empty)
+    return cells, empty
 
 
 def scan_mixed_encoding(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The boat questions against plain-Python aggregation of the same race results.
+"""The boat questions, with the team as the boat, against plain-Python aggregation of the same race results.
 
 Race results and crew rows come from the library (both have reference SQL);
 the averages, deviations and tie-breaks are recomputed here row by row.
@@ -28,7 +28,7 @@ def race_rows(spark, folder):
 def boat_averages(rows):
     places = defaultdict(list)
     for r in rows:
-        places[(r.regatta_id, r.season, r.league, r.round_no, r.boat_no)].append(float(r.place))
+        places[(r.regatta_id, r.season, r.league, r.round_no, r.code_key)].append(float(r.place))
     return {k: (statistics.fmean(v), len(v)) for k, v in places.items()}
 
 
@@ -41,7 +41,7 @@ def test_boat_average_place(spark, folder):
     path = data_dir(folder)
     want = boat_averages(race_rows(spark, path))
     got = {
-        (r.regatta_id, r.season, r.league, r.round_no, r.boat_no): (r.avg_place, r.n_results)
+        (r.regatta_id, r.season, r.league, r.round_no, r.boat): (r.avg_place, r.n_results)
         for r in qs.boat_average_place(spark, path).collect()
     }
     assert got.keys() == want.keys()
@@ -78,15 +78,15 @@ def test_best_sailor_on_worst_boat(spark, folder):
     rows = rr.collect()
     crew = questions.crew_results(survey.survey_appearances(survey_answers(spark, path)), rr).collect()
     worst = {}
-    for (regatta_id, season, league, round_no, boat_no), (avg, _) in boat_averages(rows).items():
+    for (regatta_id, season, league, round_no, boat), (avg, _) in boat_averages(rows).items():
         key = (regatta_id, season, league, round_no)
-        cand = (round(avg, 6), boat_no)
+        cand = (round(avg, 6), boat)
         if key not in worst or cand > worst[key]:
             worst[key] = cand
     sailor_places = defaultdict(list)
     for c in crew:
         key = (c.regatta_id, c.season, c.league, c.round_no)
-        if key in worst and c.boat_no == worst[key][1]:
+        if key in worst and c.code_key == worst[key][1]:
             sailor_places[(key, c.sailor_id)].append(float(c.place))
     best = {}
     for (key, sailor_id), places in sailor_places.items():
@@ -96,9 +96,9 @@ def test_best_sailor_on_worst_boat(spark, folder):
     got = {(r.regatta_id, r.season, r.league, r.round_no): r for r in qs.best_sailor_on_worst_boat(spark, path).collect()}
     assert got.keys() == worst.keys()
     assert sum(1 for k in best) > 0
-    for k, (avg, boat_no) in worst.items():
+    for k, (avg, boat) in worst.items():
         g = got[k]
-        assert g.boat_no == boat_no and close(g.boat_avg_place, avg), k
+        assert g.boat == boat and close(g.boat_avg_place, avg), k
         if k in best:
             assert g.sailor_id == best[k][1] and close(g.sailor_avg_place, best[k][0]), k
         else:

@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 
 from helpers import data_dir
+from sailleague.operators import appearances
 from sailleague.plans import appearances as ap
 from sailleague.plans import sheets as sh
 
@@ -36,10 +37,10 @@ def display_league(league: str) -> str:
     return re.sub(r"^([0-9]+)([^\W\d_])", r"\1 \2", league)
 
 
-def expected_rows(roster, results, max_round=12):
+def expected_rows(roster, results):
     by_team = {}
     for r in results:
-        if r.round_no is not None and 1 <= r.round_no <= max_round:
+        if r.round_no is not None:
             by_team.setdefault((r.season, r.league, r.code_key), []).append(r)
     out = Counter()
     for row in roster:
@@ -76,3 +77,18 @@ def test_infer_appearances_matches_python(spark, folder):
     want = expected_rows(roster, results)
     assert sum(want.values()) > 0
     assert got == want
+
+
+def test_a_late_round_counts(spark):
+    """Made-up roster: a row that names round 13, and one without a round."""
+    roster = spark.createDataFrame(
+        [("Zawodnicy/2024/Zawodnicy_Ekstraklasa_2024.csv", 0, "Ada Test", "ABC", "13"),
+         ("Zawodnicy/2024/Zawodnicy_Ekstraklasa_2024.csv", 1, "Jan Test", "ABC", "")],
+        "path string, row_no int, sailor string, club string, round string",
+    )
+    results = spark.createDataFrame(
+        [(2024, "Ekstraklasa", "ABC", n, 100 + n, 7, 1) for n in (2, 13)],
+        "season int, league string, code_key string, round_no int, regatta_id long, variant_id long, place int",
+    )
+    found = appearances.infer_appearances(roster, results)
+    assert sorted((r.row_no, r.round_no) for r in found.collect()) == [(0, 13), (1, 2), (1, 13)]
