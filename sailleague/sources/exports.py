@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 ROUND_PARTITIONS = ["season", "league", "round_no"]
@@ -74,19 +75,61 @@ def write_round_exports(tables: dict[str, DataFrame], root: str, stage: bool = T
     return reduce(DataFrame.unionByName, counts)
 
 
+def read_by_header(spark: SparkSession, folder: str, folder_columns: str = "") -> DataFrame:
+    """Every data line of the CSV files in a folder, beside the header of its own file.
+
+    A CSV read of many files takes one header for all and reads the others by
+    position.  Here files may order, name and leave out columns as they like.
+    Returns ``_file``, ``_names`` (header names, trimmed and in lower case),
+    ``_fields`` (texts) and the columns that stand in the folder names, typed by
+    ``folder_columns`` (a DDL string) or else inferred.  Unreadable files and
+    empty lines are skipped, as are lines that repeat the header.  Lines are
+    parsed at the width of the widest header, which is looked up first.
+    """
+    reader = spark.read.option("ignoreCorruptFiles", True)
+    if folder_columns:
+        reader = reader.schema(f"value string, {folder_columns}")
+    lines = reader.text(folder).filter(F.col("value") != "")
+    lines = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+    headers = (
+        lines.filter(F.col("_start") == 0)
+        .select("_file", "value", F.monotonically_increasing_id().alias("_line"))
+        .groupBy("_file")
+        .agg(F.min_by("value", "_line").alias("_header"))
+    )
+    widest = headers.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(widest))
+
+    def fields(line: Column) -> Column:
+        parsed = F.from_csv(line, schema)
+        return F.array(*[parsed[f"c{i}"] for i in range(widest)])
+
+    names = F.transform(fields(F.ltrim(F.col("_header"), F.lit("\ufeff"))), lambda n: F.lower(F.trim(n)))
+    return (
+        lines.join(headers.select("_file", "_header", names.alias("_names")), "_file")
+        .filter(F.col("value") != F.col("_header"))
+        .withColumn("_fields", fields(F.col("value")))
+        .drop("value", "_start", "_header")
+    )
+
+
+def field(rows: DataFrame, name: str) -> Column:
+    """A column of ``read_by_header`` rows by name, as text; NULL where a file lacks it."""
+    if name in rows.columns:
+        return F.col(name).cast("string")
+    return F.get("_fields", F.array_position("_names", name).cast("int") - 1)
+
+
 def read_round_exports(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """Read every per-round CSV export of a table back, typed by ``schema``.
+    """Read every per-round CSV export of a table back by column name, typed by ``schema``.
 
     ``schema`` lists the file columns and the partition columns.  Unreadable
     files are skipped; columns a file lacks are NULL.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreCorruptFiles", True)
-        .option("mode", "PERMISSIVE")
-        .csv(f"{root}/{table}")
-    )
+    wanted = StructType.fromDDL(schema)
+    in_folders = ", ".join(f"{c} {wanted[c].dataType.simpleString()}" for c in ROUND_PARTITIONS)
+    rows = read_by_header(spark, f"{root}/{table}", in_folders)
+    return rows.select(*[field(rows, c.name.lower()).try_cast(c.dataType).alias(c.name) for c in wanted])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -102,7 +145,7 @@ REGATTA_RESULT_TYPES = {
 def merge_regatta_results(spark: SparkSession, folders, output: str | None = None) -> DataFrame:
     """Union regatta result exports from several folder layouts.
 
-    Each folder is read once with its own header; header names are matched
+    Each file is read under its own header; header names are matched
     case-insensitively; IDs and places are read as integers.  Files under
     ``output`` (the merge's own output) are excluded, so a second run does not
     read its first result back.
@@ -111,19 +154,12 @@ def merge_regatta_results(spark: SparkSession, folders, output: str | None = Non
 
     parts = []
     for folder in dict.fromkeys(f.rstrip("/") for f in folders):
-        df = spark.read.option("header", True).option("ignoreCorruptFiles", True).csv(folder)
-        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c.strip().lower()) for c in df.columns],
-                       F.col("_metadata.file_path").alias("_file"))
+        rows = read_by_header(spark, folder)
         if output:
             plain = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
-            df = df.filter(~plain.contains(output.rstrip("/") + "/"))
-        cols = []
-        for name, typ in REGATTA_RESULT_TYPES.items():
-            if name not in df.columns:
-                cols.append(F.lit(None).cast(typ).alias(name))
-            elif typ == "string":
-                cols.append(F.col(name).alias(name))
-            else:
-                cols.append(integral_number(F.col(name), typ).alias(name))
-        parts.append(df.select(*cols))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            rows = rows.filter(~plain.contains(output.rstrip("/") + "/"))
+        parts.append(rows.select(*[
+            (field(rows, name) if typ == "string" else integral_number(field(rows, name), typ)).alias(name)
+            for name, typ in REGATTA_RESULT_TYPES.items()
+        ]))
+    return reduce(DataFrame.unionByName, parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from sailleague.sources.exports import read_round_exports, write_round_exports
+from sailleague.sources.exports import merge_regatta_results, read_round_exports, write_round_exports
 
 SCHEMA = "team string, place int, season int, league string, round_no int"
 
@@ -42,3 +42,31 @@ def test_rewrite_replaces_only_written_rounds(spark, tmp_dir):
     for f in files:
         with open(f, encoding="utf-8") as fh:
             assert fh.readline().strip() == "team,place"
+
+
+def write_file(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_exports_are_read_by_column_name(spark, tmp_dir):
+    """Files of one folder may order, write and leave out columns differently."""
+    folder = os.path.join(tmp_dir, "results", "season=2024", "league=1 Liga", "round_no=1")
+    write_file(folder, "a.csv", "team,place\nAZS,1\nAZS,1\n")
+    write_file(folder, "b.csv", "\ufeffPlace, Team ,extra\n2,\"KBM, Puck\",x\n")
+    write_file(folder, "c.csv", "team\nYKP\n\n")
+    write_file(folder, "d.csv", "")
+    got = read_round_exports(spark, tmp_dir, "results", SCHEMA).collect()
+    key = (2024, "1 Liga", 1)
+    assert sorted(((r.season, r.league, r.round_no), r.team, r.place or 0) for r in got) == [
+        (key, "AZS", 1), (key, "AZS", 1), (key, "KBM, Puck", 2), (key, "YKP", 0)
+    ]
+
+
+def test_regatta_results_are_merged_by_column_name(spark, tmp_dir):
+    flat = os.path.join(tmp_dir, "flat")
+    write_file(flat, "a.csv", "regatta_id,place,row_no\n11,1,5\n")
+    write_file(flat, "b.csv", "PLACE,ROW_NO,REGATTA_ID,SEASON\n2.0,6,12,2024\n")
+    got = merge_regatta_results(spark, [flat, flat + "/"]).select("regatta_id", "place", "row_no", "season", "league")
+    assert sorted(map(tuple, got.collect())) == [(11, 1, 5, None, None), (12, 2, 6, 2024, None)]
