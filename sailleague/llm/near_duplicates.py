@@ -13,8 +13,8 @@ Two documents link when their sets of ``SHINGLE``-word runs share at least
    lists of the query's shingles?  The longest lists are set aside, the short
    ones are merged with a heap that skips what can't reach T, and the long ones
    are probed for the candidates left (DivideSkip).  Groups only need links
-   between sets not yet connected, so sets in the largest group so far are not
-   asked about again.
+   between sets not yet connected, so sets of one large group are not asked
+   about: every set outside it is, which finds all links into it.
 4. A family with more than ``FAMILY_SHINGLES`` shingles is split into parts, and
    each pair of parts is searched by a task of its own.
 
@@ -218,22 +218,28 @@ def link_sets(sizes: list[int], sets: list[np.ndarray], similar: int = SIMILAR)
             parent[x] = x = parent[parent[x]]
         return x
 
-    links, largest = [], -1
-    # The sets with the most common shingles have the most links, so they come first.
-    for query in sorted(range(len(sets)), key=lambda i: -index.common[i]):
-        own = root(query)
-        if own == largest:
-            continue
+    links, largest, later = [], -1, []
+
+    def connect(query: int) -> None:
         for other in index.search(query, lambda x: root(x) == root(query)):
             a, b = root(query), root(other)
             if a != b:
                 parent[b] = a
                 members[a] += members[b]
                 links.append((query, other))
-        own = root(query)
-        if largest < 0 or members[own] >= members[root(largest)]:
-            largest = own
-        largest = root(largest)
+
+    # The sets with the most common shingles have the most links, so they come first.
+    for query in sorted(range(len(sets)), key=lambda i: -index.common[i]):
+        if largest >= 0 and root(query) == root(largest):
+            later.append(query)
+            continue
+        connect(query)
+        if largest < 0 or members[root(query)] >= members[root(largest)]:
+            largest = query
+    # Which group is largest can change, and two sets left out in different groups may be linked: only one group is never asked about.
+    for query in later:
+        if root(query) != root(largest):
+            connect(query)
     return links
 
 

@@ -101,6 +101,26 @@ def test_set_search_finds_every_link():
         assert set(index.search(i, lambda x: False)) == want
 
 
+def test_chains_of_edits_stay_one_group():
+    draw = random.Random(8)
+    for size in [6] * 50 + [30] * 150:
+        chain = [[draw.randrange(10_000) for _ in range(60)]]
+        while len(chain) < size:
+            own = list(draw.choice(chain[-3:]))
+            own[draw.randrange(len(own))] = draw.randrange(10_000)
+            chain.append(own)
+        sets = [{hash(tuple(own[i : i + 4])) % 2**63 for i in range(57)} for own in chain]
+        links = [(i, j) for i, j in itertools.combinations(range(size), 2) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+        found = near_duplicates.link_sets([len(s) for s in sets], [np.array(sorted(s), dtype=np.uint64) for s in sets])
+        groups = []
+        for pairs in (links, found):
+            group = list(range(size))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            groups.append({frozenset(i for i in range(size) if group[i] == g) for g in group})
+        assert groups[0] == groups[1]
+
+
 def test_language_model_counts_and_normalisation(spark, docs):
     training = F.col("doc_id") % 5 != 1
     found = {r.doc_id: r for r in language_model.score_texts(docs, training, block_tokens=500).collect()}
