@@ -287,9 +287,9 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """The documents, all columns as they are, but only the one with the least key of each group; those without a key stay."""
-    rest = group_near_duplicates(docs, key, text).filter(F.col(key) != F.col("component_id")).select(key)
+    rest = group_near_duplicates(docs, key, text, width, similar).filter(F.col(key) != F.col("component_id")).select(key)
     return docs.join(rest, key, "left_anti").select(*docs.columns)
 
 

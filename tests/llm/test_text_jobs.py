@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sailleague.llm import bpe, chat, decontamination, fingerprints, html_text, language_model, near_duplicates, quality, token_counts, toxicity
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -121,6 +122,14 @@ def test_chains_of_edits_stay_one_group():
         assert groups[0] == groups[1]
 
 
+def test_training_texts_with_two_words_replaced_are_near_duplicates(spark):
+    own = [f"w{i}" for i in range(100)]
+    edited = [{30: "other", 60: "words"}.get(i, w) for i, w in enumerate(own)]
+    rows = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, rows, "").collect()} == {1, 3}
+    assert near_duplicates.drop_near_duplicates(rows).count() == 3
+
+
 def test_language_model_counts_and_normalisation(spark, docs):
     training = F.col("doc_id") % 5 != 1
     found = {r.doc_id: r for r in language_model.score_texts(docs, training, block_tokens=500).collect()}
