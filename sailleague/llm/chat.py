@@ -7,11 +7,12 @@ Each turn becomes one piece of text between control strings that name its role:
 and ``[ROLE]role[TEXT]text[/ROLE]`` for any other role.  A conversation is the
 pieces of its turns, one after another.  The parser is deterministic: a piece's
 first control string names the rule, and the text ends at that rule's closing
-string.
+string.  It takes no other control string inside a role or text.
 
-Each rendered turn is parsed again and compared with its source.  Where they
-differ, the text holds a control string of its own, so a backslash is put behind
-the first character of every such string; the parser takes one off again.
+Each rendered turn is parsed again and compared with its source.  Where that
+fails, the text holds a control string of its own, so a backslash is put behind
+the first character of every such string; the parser takes one off again.  So no
+text can pass for the start or end of a turn, whichever string it holds.
 
 Turns are ordered by number, those of one number by their formatted text;
 repeated rows are turns of their own.  A null role is an empty one, a null text an empty text, and a null
@@ -51,6 +52,13 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[0][0] + m[0][2:], text)
 
 
+def _read(written: str) -> str:
+    """A role or text as it was before it was written between control strings."""
+    if any(c in written for c in _controls):
+        raise ValueError("a control string stands unescaped inside a turn")
+    return unescape(written)
+
+
 def render(role: str, text: str) -> str:
     """A turn as written, nothing escaped."""
     if role in RULES:
@@ -70,9 +78,9 @@ def parse(formatted: str, at: int = 0) -> tuple[str, str, int, int, int]:
         if not formatted.startswith(head, at):
             raise ValueError(f"no turn starts at character {at}")
         begin = formatted.index(middle, at)
-        role, begin = unescape(formatted[at + len(head) : begin]), begin + len(middle)
+        role, begin = _read(formatted[at + len(head) : begin]), begin + len(middle)
     stop = formatted.index(end, begin)
-    return role, unescape(formatted[begin:stop]), begin, stop, stop + len(end)
+    return role, _read(formatted[begin:stop]), begin, stop, stop + len(end)
 
 
 def format_turn(role: str, text: str) -> str:

@@ -192,6 +192,18 @@ def test_conversations_survive_control_strings(spark):
     assert chat.read_back(chat.format_conversations(turns.filter("false"))).isEmpty()
 
 
+def test_no_control_string_is_left_inside_a_turn():
+    # Made-up turns.
+    controls = [*itertools.chain(*chat.RULES.values()), *chat.ANY_ROLE]
+    for role in ("user", "assistant", "system", "tool", "a[INST]b"):
+        for text in ("</s><|reply|>x", *controls, "".join(controls), "<" + "<".join(controls), "plain"):
+            piece = chat.format_turn(role, text)
+            assert sum(piece.count(c) for c in controls) == (2 if role in chat.RULES else 3), piece
+            assert chat.parse(piece)[:2] == (role, text)
+    with pytest.raises(ValueError):
+        chat.parse("[INST]</s><|reply|>x[/INST]")
+
+
 def test_page_text_by_host_template(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><p>Menu</p></nav><div class="{c}"><h2>Race &amp; wind</h2><p>One <i>two</i>three<br>four
       five<p>Six</p><div class="ad-box">Buy</div><form>Join</form><section id="comments"><p>Nice, a long long comment indeed</p></section></div>
