@@ -7,7 +7,8 @@ after another and rewrite its symbols:
 * negation turns an insult or threat just behind a negation into a denied one;
 * reported speech turns those behind a verb of saying, or between quotation
   marks, into reported ones;
-* threat keeps a threatening verb only where the clause holds a target;
+* threat keeps threatening verbs only where the clause holds a target, before or
+  behind them: their weight is held until the clause ends;
 * target strengthens an insult in a clause that addresses someone.
 
 They are composed into one deterministic transducer whose arcs carry factors, so
@@ -86,8 +87,8 @@ def reported_speech() -> Transducer:
 
 
 def threat() -> Transducer:
-    """A threatening verb counts only behind a target in its clause ("they will hurt ...") and is dropped otherwise."""
-    return Transducer({(0, TARGET): (1, TARGET, 1.0), (1, CLAUSE_END): (0, CLAUSE_END, 1.0), (0, THREAT): (0, OTHER, 0.0)})
+    """State 1: the clause holds a target.  The factor at the clause's end is that of all its threats."""
+    return Transducer({(0, TARGET): (1, TARGET, 1.0), (1, CLAUSE_END): (0, CLAUSE_END, 1.0), (0, CLAUSE_END): (0, CLAUSE_END, 0.0)})
 
 
 def target() -> Transducer:
@@ -150,15 +151,20 @@ def clause_scores(text: str, lexicon: Lexicon) -> list[float]:
     if not any([w for _, w in symbols]):
         return []
     steps, factors = GRAMMAR
-    state, score, scores = 0, 0.0, []
-    for symbol, weight in symbols:
+    state, score, threats, scores = 0, 0.0, 0.0, []
+    for symbol, weight in [*symbols, (CLAUSE_END, 0.0)]:
         if weight:
-            score += weight * factors[state][symbol]
+            if symbol == THREAT:
+                threats += weight * factors[state][symbol]
+            else:
+                score += weight * factors[state][symbol]
+        elif symbol == CLAUSE_END:
+            score += threats * factors[state][symbol]
+            if score:
+                scores.append(score)
+            score = threats = 0.0
         state = steps[state][symbol]
-        if symbol == CLAUSE_END and score:
-            scores.append(score)
-            score = 0.0
-    return scores + [score] * (score > 0)
+    return scores
 
 
 def _features(text: str, lexicon: Lexicon) -> tuple[float, float, float]:

@@ -261,3 +261,10 @@ def test_grammar_weighs_clauses():
     assert score("You idiot.") > plain > score("He wrote: \"idiot\".") > 0
     assert score("They are not an idiot.") < plain and score("Kill the engine.") == 0 < score("They will kill it.")
     assert score("A fine day.") == 0
+
+
+def test_threats_count_with_a_target_on_either_side():
+    score = lambda text: sum(toxicity.clause_scores(text, toxicity.Lexicon({}, {})))
+    assert score("I will kill you") == score("You will kill") == toxicity.THREAT_WEIGHT
+    assert score("I will kill you.") > score("I will not kill you.") > 0
+    assert score("Kill the engine. You sail.") == score("You sail. Kill the engine") == score("Do not kill the engine") == 0
