@@ -4,9 +4,9 @@ A randomised edit embedding turns edit distance into Hamming distance.  All
 texts are walked under the same random bits: at each step the character under
 the walk is written down, and a bit that depends on the step and that character
 says whether the walk moves on.  After an edit, two walks soon fall into step
-again.  Walks restart every ``BLOCK`` characters, so that all blocks of many
-texts are walked at once; a walk that reaches its block's end begins the block
-again until three steps for each character are done.
+again.  A text is walked in one go, so they stay in step up to its end; a walk
+that reaches the end begins the text again until three steps for each character
+are done.  The random bits repeat after ``BITS`` steps.
 
 The fingerprint samples ``SLOTS`` places of the embedding, each as one of 16
 values.  Each slot keeps the place that a random order puts first among those
@@ -31,16 +31,20 @@ from pyspark.sql import types as T
 from sailleague.llm.batches import text_column, text_slices
 from sailleague.llm.words import U64, mix64
 
-BLOCK = 1024
+BITS = 1 << 14
+LONG = 1 << 13
 SLOTS = 256
 BAND = 8
 _HEX = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
-def _moves() -> np.ndarray:
-    """For each step and character code, whether the walk moves on."""
-    steps, codes = np.meshgrid(np.arange(3 * BLOCK, dtype=U64), np.arange(256, dtype=U64), indexing="ij")
-    return (mix64(steps * U64(256) + codes + U64(0x5151)) & U64(1)).astype(np.uint8)
+def _stays() -> np.ndarray:
+    """For each character code and step, how many steps a walk that comes to the character then takes to leave it."""
+    steps, stays = np.arange(BITS), np.empty((256, BITS), dtype=np.uint8)
+    for code in range(256):
+        moves = np.flatnonzero(mix64(steps.astype(U64) * U64(256) + U64(0x5151 + code)) & U64(1))
+        stays[code] = np.append(moves, moves[0] + BITS)[np.searchsorted(moves, steps)] - steps + 1
+    return stays
 
 
 def sampled_places(slots: int = SLOTS, reach: int = 1 << 40) -> np.ndarray:
@@ -64,45 +68,63 @@ def sampled_places(slots: int = SLOTS, reach: int = 1 << 40) -> np.ndarray:
 
 class Embedding:
     def __init__(self):
-        self.moves = _moves()
+        self.codes = (mix64(np.arange(0x110000, dtype=U64) + U64(3)) >> U64(40)).astype(np.uint8)
+        self.stays = _stays()
+        numbers = list(range(BITS))  # equal numbers are one object in all lists
+        self.leaves = [[numbers[i] for i in row.tolist()] for row in (np.arange(BITS) + self.stays) % BITS]
         self.places = sampled_places()
-        self.salt = mix64(np.arange(SLOTS, dtype=U64) + U64(99))
-
-    def walk(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Characters written at each step (rows) by the walks over blocks (columns), longest blocks first."""
-        written = np.zeros((3 * BLOCK, len(starts)), dtype=np.uint8)
-        at = np.zeros(len(starts), dtype=np.int64)
-        active = len(starts)
-        for step in range(3 * int(sizes.max(initial=0))):
-            while 3 * sizes[active - 1] <= step:
-                active -= 1
-            here = codes[starts[:active] + at[:active]]
-            written[step, :active] = here
-            at[:active] += self.moves[step][here]
-            at[:active] *= at[:active] < sizes[:active]
+        salt = mix64(np.arange(SLOTS, dtype=U64) + U64(99))
+        self.digits = _HEX[(mix64(np.arange(256, dtype=U64) ^ salt[:, None]) >> U64(60)).astype(np.int64)]
+
+    def walk(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The characters written at some steps of the walk over a long text."""
+        leaves, step, done, last = self.leaves, 0, 0, places.max()
+        written = np.zeros(len(places), dtype=np.uint8)
+        while done <= last:
+            for start in range(0, len(codes), LONG):
+                piece = codes[start : start + LONG]
+                left = np.array([step, *[step := leaves[code][step] for code in piece.tobytes()]])
+                left = done + np.cumsum(np.diff(left) % BITS)
+                own = (places >= done) & (places < left[-1])
+                written[own] = piece[np.searchsorted(left, places[own], side="right")]
+                done = left[-1]
+                if done > last:
+                    break
         return written
 
+    def walk_all(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The same for many short texts at once, the longest first: one character of each at a time."""
+        steps = 3 * sizes  # no walk passes more characters than it has steps
+        first = np.cumsum(steps) - steps
+        passed = np.concatenate([codes[i : i + n] for i, n in zip(starts, sizes) for _ in range(3)]).astype(np.int32) * BITS
+        left = np.repeat((np.arange(len(sizes)) + 1 << 32) - 1, steps)  # a text's number and the step at which the walk leaves the character
+        at, step, stays, active = first.copy(), np.arange(len(sizes)) << 32, self.stays.ravel(), len(sizes)
+        ends = step + steps
+        while active:
+            here, now = at[:active], step[:active]
+            now += stays[(now & BITS - 1) + passed[here]]
+            left[here] = now
+            here += 1
+            while active and step[active - 1] >= ends[active - 1]:
+                active -= 1
+        wanted = (np.arange(len(sizes)) << 32)[:, None] + places
+        return passed[np.searchsorted(left, wanted.ravel(), side="right")].reshape(wanted.shape) // BITS
+
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         """A string of SLOTS hexadecimal digits for each text."""
         chars = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
-        codes = (mix64(points.astype(U64) + U64(3)) >> U64(40)).astype(np.uint8)
-        blocks = -(-chars // BLOCK)
-        first = np.cumsum(blocks) - blocks
-        within = np.arange(blocks.sum()) - np.repeat(first, blocks)
-        starts = np.repeat(np.cumsum(chars) - chars, blocks) + within * BLOCK
-        sizes = np.minimum(np.repeat(chars, blocks) - within * BLOCK, BLOCK)
-        order = np.argsort(-sizes, kind="stable")
-        column = np.empty(len(order), dtype=np.int64)
-        column[order] = np.arange(len(order))
-        written = self.walk(codes, starts[order], sizes[order])
+        codes = self.codes[points]
+        starts = np.cumsum(chars) - chars
+        order = np.argsort(-chars, kind="stable")[: np.count_nonzero(chars)]
+        places = np.array([row[np.searchsorted(row, 3 * chars[order]) - 1] for row in self.places]).T
         out = np.full((len(texts), SLOTS), _HEX[0])
-        some = np.flatnonzero(chars)
-        for slot in range(SLOTS if len(some) else 0):
-            row = self.places[slot]
-            place = row[np.searchsorted(row, 3 * chars[some]) - 1]
-            symbol = written[place % (3 * BLOCK), column[first[some] + place // (3 * BLOCK)]]
-            out[some, slot] = _HEX[(mix64(symbol.astype(U64) ^ self.salt[slot]) >> U64(60)).astype(np.int64)]
+        slots, long = np.arange(SLOTS), np.count_nonzero(chars > LONG)
+        for i, own in zip(order[:long], places):
+            out[i] = self.digits[slots, self.walk(codes[starts[i] : starts[i] + chars[i]], own)]
+        short = order[long:]
+        if len(short):
+            out[short] = self.digits[slots, self.walk_all(codes, starts[short], chars[short], places[long:])]
         return pa.array([row.tobytes().decode() for row in out], pa.string())
 
 

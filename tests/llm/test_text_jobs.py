@@ -228,6 +228,19 @@ def test_fingerprints_follow_edits(spark, docs):
     assert fingerprints.add_fingerprints(empty(docs), {"text": "fingerprint"}).isEmpty()
 
 
+def test_long_texts_stay_alike_behind_an_inserted_sentence(monkeypatch):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghijklmnop ", k=40_000)) for _ in range(12)]
+    embedding = fingerprints.Embedding()
+    own, edited = (embedding.fingerprints(pa.array(x)).to_pylist() for x in (texts, ["The wind had turned. " + t for t in texts]))
+    alike = lambda pairs: np.mean([[x == y for x, y in zip(a, b)] for a, b in pairs])
+    assert alike(zip(own, edited)) > 0.6 and alike(zip(own, own[1:])) < 0.25
+    mixed = pa.array([t[: draw.choice([0, 1, 5, 300, 3000])] for t in texts * 4])
+    together = embedding.fingerprints(mixed)
+    monkeypatch.setattr(fingerprints, "LONG", 200)
+    assert embedding.fingerprints(mixed) == together
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts, every fifth shouted and rude; both labels follow."""
