@@ -14,7 +14,8 @@ the text has, so texts of similar length sample the same places.  Likeness is
 the share of equal slots.
 
 Near texts are found by banding: runs of slots are join keys, and candidates
-that share a band are verified on all slots.
+that share a band are verified on all slots.  Bands are as wide as they can be
+while texts at the asked likeness share one with probability ``RECALL``.
 
 Null texts count as empty ones.  All empty texts have the same fingerprint.
 """
@@ -34,7 +35,7 @@ from sailleague.llm.words import U64, mix64
 BITS = 1 << 14
 LONG = 1 << 13
 SLOTS = 256
-BAND = 8
+RECALL = 0.99
 _HEX = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
@@ -168,13 +169,19 @@ def add_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFram
     return rows.mapInArrow(run, schema)
 
 
+def band_width(least: float) -> int:
+    """Slots in a band for a search down to a likeness."""
+    return next((w for w in range(SLOTS, 1, -1) if 1 - (1 - least**w) ** (SLOTS // w) >= RECALL), 1)
+
+
 def find_near(fingerprints: DataFrame, queries: DataFrame, least: float = 0.6, key: str = "doc_id", name: str = "fingerprint") -> DataFrame:
     """Distinct fingerprints near those of the queries: query key, the least key with the fingerprint found, likeness.
 
-    Both sides are joined on bands of ``BAND`` slots.  Equal fingerprints are one
+    Both sides are joined on bands of slots (see ``band_width``).  Equal fingerprints are one
     entry, so a group of copies costs no more than one text.
     """
-    bands = lambda df: df.withColumn("band", F.explode(F.transform(F.sequence(F.lit(0), F.lit(SLOTS // BAND - 1)), lambda i: F.struct(i.alias("i"), F.substring(name, i * BAND + 1, F.lit(BAND)).alias("v")))))
+    width = band_width(least)
+    bands = lambda df: df.withColumn("band", F.explode(F.transform(F.sequence(F.lit(0), F.lit(SLOTS // width - 1)), lambda i: F.struct(i.alias("i"), F.substring(name, i * width + 1, F.lit(width)).alias("v")))))
     entries = fingerprints.filter(F.col(name).isNotNull()).groupBy(name).agg(F.min(key).alias("found"))
     asked = queries.filter(F.col(name).isNotNull()).groupBy(name).agg(F.collect_set(key).alias("keys"))
     pairs = bands(asked).select("band", F.col(name).alias("a"), "keys").join(bands(entries).select("band", F.col(name).alias("b"), "found"), "band")

@@ -241,6 +241,17 @@ def test_long_texts_stay_alike_behind_an_inserted_sentence(monkeypatch):
     assert embedding.fingerprints(mixed) == together
 
 
+def test_search_finds_fingerprints_near_the_threshold(spark):
+    draw = np.random.default_rng(9)
+    own = draw.integers(0, 16, (400, fingerprints.SLOTS))
+    edited = np.where(draw.random(own.shape) < 0.6, own, draw.integers(0, 16, own.shape))
+    rows = lambda codes, first: spark.createDataFrame([(first + i, "".join("%x" % c for c in x)) for i, x in enumerate(codes.tolist())], "doc_id long, fingerprint string")
+    for least in (0.6, 0.5):
+        want = {(1000 + i, j) for i, x in enumerate(edited) for j in np.flatnonzero((own == x).mean(axis=1) >= least).tolist()}
+        found = {(r["query"], r.found) for r in fingerprints.find_near(rows(own, 0), rows(edited, 1000), least).collect()}
+        assert len(want) > 200 and found <= want and len(found) >= 0.97 * len(want)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts, every fifth shouted and rude; both labels follow."""
