@@ -10,7 +10,9 @@
 
 Menus, headers and footers of the page, sidebars, notices, adverts, forms,
 scripts, styles and reader comments are never part of the text, wherever they
-stand.  Character references are decoded, white space inside a block becomes one
+stand.  A name such as ``sidebar`` can also stand on the wrapper around the whole
+page, so an element is not left out for its name if it holds the page's article
+or most of its running text (see ``_leave_out``).  Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by one space.
 
 A null or empty page has an empty text.  Pages without a URL count as one host.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +51,10 @@ BOILERPLATE = re.compile(
     r"menu|modal|nav|navbar|navigation|newsletter|notice|notification|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|sidenav|site-header|page-header|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that say how a page is laid out, not what an element is: has-sidebar, no-sidebar, comments-open.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S))", re.I)
+# Discussions are left out however long they are, unless they hold the page's main element.
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -57,6 +64,9 @@ class Element:
     path: str
     dropped: bool
     parent: Element | None
+    named: Element | None = None  # the nearest element, itself or around it, with a name of what is not the article
+    article: bool = False  # an article or main element, or inside one
+    discussion: bool = False
 
 
 @dataclass
@@ -67,8 +77,41 @@ class Page:
     texts: list[tuple[Element, str | None, bool]]
 
 
-def _attributes(rest: str) -> dict[str, str]:
-    return {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in ATTRIBUTE.finditer(rest)} if rest.strip() else {}
+@lru_cache(10_000)
+def _marks(rest: str) -> tuple[str, bool, bool, bool]:
+    """What an element's attributes say: its classes as part of a path, and whether it is hidden, named as boilerplate, a discussion."""
+    marks = {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in ATTRIBUTE.finditer(rest)} if rest.strip() else {}
+    names = LAYOUT.sub(" ", " ".join(marks.get(k, "") for k in ("class", "id", "role")))
+    hidden = "hidden" in marks or marks.get("aria-hidden") == "true" or bool(HIDDEN.search(marks.get("style", "")))
+    classes = "".join("." + c for c in sorted(set(re.sub(r"\d+", "#", marks.get("class", "")).split())))
+    return classes, hidden, bool(BOILERPLATE.search(names)), bool(DISCUSSION.search(names))
+
+
+def _leave_out(page: Page) -> None:
+    """Drop the elements named as boilerplate, but for those around the page's article.
+
+    Such an element stays if it holds most of the page's running text, or an
+    article where none stands elsewhere.  Discussions never stay, nor does
+    anything beside an article that it does not hold.
+    """
+    total, elsewhere, sizes, holds = 0, False, {}, set()
+    for element, text, linked in page.texts:
+        if text is None or linked or element.discussion or not (size := len(text.strip())):
+            continue
+        total += size
+        elsewhere |= element.article and not element.named
+        around = element.named
+        while around:
+            sizes[id(around)] = sizes.get(id(around), 0) + size
+            if element.article and not around.article:
+                holds.add(id(around))
+            around = around.parent.named
+    for element in page.elements[1:]:
+        if element.named is element and not element.dropped:
+            most, article = 2 * sizes.get(id(element), 0) > total, id(element) in holds
+            element.dropped = element.discussion or not (most and (article or element.article or not elsewhere) or article and not elsewhere)
+        element.dropped |= element.parent.dropped
+    page.texts = [x for x in page.texts if x[1] is None or not x[0].dropped]
 
 
 def read_page(source: str) -> Page:
@@ -77,6 +120,7 @@ def read_page(source: str) -> Page:
     stack, elements, texts = [root], [], []
     at = 0
     links = 0
+    named = False
 
     def close(count: int) -> None:
         nonlocal links
@@ -113,17 +157,17 @@ def read_page(source: str) -> Page:
                     break
         if tag in EMPTY:
             continue
-        marks = _attributes(m["rest"] or "")
-        names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
-        inside = any(e.tag in ("article", "main") for e in stack)
-        body = tag in ("html", "body", "article", "main")
-        dropped = (
-            stack[-1].dropped or tag in DROPPED or (tag == "header" and not inside) or "hidden" in marks or marks.get("aria-hidden") == "true"
-            or bool(HIDDEN.search(marks.get("style", ""))) or (not body and bool(BOILERPLATE.search(names)))
-        )
+        classes, hidden, boilerplate, discussion = _marks(m["rest"] or "")
         parent = stack[-1]
-        path = parent.path if tag in INLINE else parent.path + ">" + ".".join([tag, *sorted(set(re.sub(r"\d+", "#", marks.get("class", "")).split()))])
-        element = Element(tag, path, dropped, parent)
+        dropped = parent.dropped or tag in DROPPED or (tag == "header" and not parent.article) or hidden
+        path = parent.path if tag in INLINE else parent.path + ">" + tag + classes
+        element = Element(tag, path, dropped, parent, parent.named, parent.article or tag in ("article", "main"), parent.discussion)
+        if boilerplate and tag not in ("html", "body", "article", "main"):
+            element.named, element.discussion = element, parent.discussion or discussion
+            named = True
+        around = element if tag == "main" else None
+        while around and around.discussion:
+            around.discussion, around = False, around.parent
         elements.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(source, at)
@@ -132,7 +176,10 @@ def read_page(source: str) -> Page:
         if not (m["rest"] or "").endswith("/") or tag not in ("path", "g", "use", "rect", "circle"):
             stack.append(element)
             links += tag == "a"
-    return Page([root, *elements], texts)
+    page = Page([root, *elements], texts)
+    if named:
+        _leave_out(page)
+    return page
 
 
 def best_container(page: Page) -> tuple[Element, float]:

@@ -215,6 +215,20 @@ def test_page_text_by_host_template(spark):
     assert (found[9], found[10], found[11], found[12]) == ("", "", "plain < text <b>", "unclosed bold")
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    side = '<div class="sidebar"><p>Side</p></div><div id="comments"><article class="comment"><p>A comment that is far longer than the whole article</p></article></div>'
+    article = "<article><p>The race was won by a boat length.</p></article>"
+    text = lambda page: html_text.container_text(html_text.read_page(f"<body>{page}</body>"), None)
+    for name in ("content has-sidebar", "no-sidebar", "page-social", "layout right-sidebar", "related", "comments-open"):
+        assert text(f'<div class="{name}">{article}{side}</div>') == "The race was won by a boat length."
+        assert text(f'<main><div class="{name}"><p>The race was won by a boat length.</p>{side}</div></main>') == "The race was won by a boat length."
+        assert text(f'<div class="{name}"><p>The race was won by a boat length.</p></div>{side}') == "The race was won by a boat length."
+    assert text('<div class="comments"><main><p>The race was won.</p></main></div>') == "The race was won."
+    related = '<div class="related"><article><p>Another race, which was told at much greater length than this one</p></article></div>'
+    assert text(f"<main><p>The race was won by a boat length.</p>{side}</main>") == "The race was won by a boat length."
+    assert text(f"{article}{related.replace('article', 'div')}{side}") == "The race was won by a boat length."
+
+
 def test_fingerprints_follow_edits(spark, docs):
     texts = ["".join(random.Random(i).choices("abcdefgh ", k=3000)) for i in range(12)]
     rows = [(i, t, t[:700] + "x" + t[700:]) for i, t in enumerate(texts)] + [(20, None, ""), (21, texts[0], texts[1])]
