@@ -82,7 +82,7 @@ def _pieces(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
     for i, text in enumerate(texts):
         data, start = text.as_py().encode().translate(_BLANKED), 0
         while start < len(data):
-            end = start + PIECE
+            end = min(start + PIECE, len(data))
             if end < len(data):
                 end = data.rfind(b" ", start, end) + 1 or data.find(b" ", end) + 1 or len(data)
             group.append((i, f" {data[start:end].decode()} "))
