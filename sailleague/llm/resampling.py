@@ -28,7 +28,8 @@ from zlib import crc32
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,15 +98,16 @@ def _pieces(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
 
 def _payloads(group: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text of each word, and the word's payload: its CRC-32 alone, that behind a blank, and the latter's length."""
-    words = list({w for _, text in group for w in text.split(" ")} - {""})
+    words = list(set(" ".join(text for _, text in group).split(" ")) - {""})
+    if not words:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, 3), dtype=np.int64)
     found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for i, word in enumerate(words):
         found.add_word(f" {word} ", i)
-    if not words:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, 3), dtype=np.int64)
     found.make_automaton()
-    spelled = [w.encode() for w in words]
-    payload = np.array([(crc32(w), crc32(b" " + w), len(w) + 1) for w in spelled], dtype=np.int64)
+    spelled = " ".join(words).encode().split(b" ")
+    alone, sizes = (np.fromiter(map(f, spelled), dtype=np.int64, count=len(words)) for f in (crc32, len))
+    payload = np.stack([alone, shifted(np.full(len(words), crc32(b" ")), sizes) ^ alone, sizes + 1], axis=1)
     scans = [np.fromiter(map(itemgetter(1), found.iter(text)), dtype=np.int64) for _, text in group]
     return np.repeat([i for i, _ in group], [len(s) for s in scans]), payload[np.concatenate(scans)]
 
@@ -131,19 +133,44 @@ def feature_buckets(texts: pa.Array, widest: int = WIDEST, buckets: int = BUCKET
         tail = payload[owner == last][1 - widest :] if widest > 1 else tail
 
 
-def count_features(docs: DataFrame, text: str = "text") -> np.ndarray:
+def read_features(docs: DataFrame, key: Column, text: str = "text") -> DataFrame:
+    """Written once, so texts are scanned once: ``key``, ``n_words``, and the bucket of each feature as 16 bits."""
+    rows = docs.select(key.alias("key"), F.col(text).cast("string"))
+    schema = T.StructType([rows.schema[0], *T.StructType.fromDDL("n_words long, features binary")])
+
+    def run(batches):
+        for batch in batches:
+            for part in text_slices(batch, 1):
+                n, found = part.num_rows, [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint16), 0)]
+                found += [(owner, buckets.astype(np.uint16), width) for owner, buckets, width in feature_buckets(text_column(part, 1))]
+                words = sum(np.bincount(owner, minlength=n) for owner, _, width in found if width < 2)
+                owner = np.concatenate([f[0] for f in found])
+                order = np.argsort(owner, kind="stable")
+                ends = 2 * np.searchsorted(owner[order], np.arange(n + 1))
+                data = np.concatenate([f[1] for f in found])[order]
+                features = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words), features], names=schema.fieldNames())
+
+    return write_table(rows.mapInArrow(run, schema), "features")
+
+
+def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of a batch of rows, and where each row's end."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16), np.cumsum(sizes, dtype=np.int64) // 2
+
+
+def count_features(features: DataFrame) -> np.ndarray:
     """Features in each bucket over all texts; one number for each bucket reaches the driver."""
 
     def run(batches):
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for part in text_slices(batch, 0):
-                for _, found, _ in feature_buckets(text_column(part, 0)):
-                    counts += np.bincount(found, minlength=BUCKETS)
+            counts += np.bincount(_buckets(batch.column(0))[0], minlength=BUCKETS)
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["bucket", "n"])
 
-    sums = docs.select(F.col(text).cast("string")).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = features.select("features").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BUCKETS, dtype=np.int64)
     counts[sums.column("bucket").to_numpy()] = sums.column("n").to_numpy()
     return counts
@@ -155,26 +182,19 @@ def bucket_gains(own: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log((t + 1) * s_all / ((s + 1) * t_all))) for s, t in zip(own.tolist(), target.tolist())], dtype=np.int64)
 
 
-def weigh_documents(docs: DataFrame, gains: np.ndarray, seed: int = SEED, key: str = "doc_id", text: str = "text") -> DataFrame:
+def weigh_documents(features: DataFrame, gains: np.ndarray, seed: int = SEED) -> DataFrame:
     """Per document: key, ``n_words``, ``n_features``, ``weight``, and ``score``, the weight with noise that the key decides."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string"))
-    schema = T.StructType([rows.schema[0], *T.StructType.fromDDL("n_words long, n_features long, weight long")])
+    schema = T.StructType([*features.schema[:2], *T.StructType.fromDDL("n_features long, weight long")])
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch, 1):
-                n = part.num_rows
-                words, features, weight = (np.zeros(n, dtype=np.int64) for _ in range(3))
-                for owner, found, width in feature_buckets(text_column(part, 1)):
-                    times = np.bincount(owner, minlength=n)
-                    words += times if width == 1 else 0
-                    features += times
-                    np.add.at(weight, owner, gains[found])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words), pa.array(features), pa.array(weight)], names=schema.fieldNames())
+            buckets, ends = _buckets(batch.column(2))
+            up_to = np.concatenate(([0], np.cumsum(gains[buckets])))[ends]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(np.diff(x, prepend=0)) for x in (ends, up_to))], names=schema.fieldNames())
 
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("key").cast("string"), F.lit("")))
     chance = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
-    return rows.mapInArrow(run, schema).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
+    return features.mapInArrow(run, schema).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
 
 
 def rank_draw(weighed: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -200,8 +220,9 @@ def rank_draw(weighed: DataFrame, percent: int = PERCENT, least_words: int = LEA
 
 def draw_like(docs: DataFrame, target: DataFrame, percent: int = PERCENT, seed: int = SEED, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, features, weight, score and rank in a draw that resembles the target's texts."""
-    gains = bucket_gains(count_features(docs, text), count_features(target, text))
-    ranked = rank_draw(write_table(weigh_documents(docs, gains, seed, key, text), "weights"), percent)
+    features = read_features(docs, F.col(key), text)
+    gains = bucket_gains(count_features(features), count_features(read_features(target, F.lit(0), text)))
+    ranked = rank_draw(write_table(weigh_documents(features, gains, seed), "weights"), percent)
     return ranked.select(F.col("key").alias(key), "n_features", "weight", "score", "rank")
 
 
