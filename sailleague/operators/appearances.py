@@ -16,7 +16,9 @@ each input row is accounted for.  A team variant is attached by code alone
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sailleague.functions.ids import appearance_key, roster_sailor_key, sailor_name_key, stable_id
@@ -175,3 +177,31 @@ def infer_appearances(roster: DataFrame, regatta_results: DataFrame) -> DataFram
         "sailor_id", "regatta_id", "variant_id", "code_key", "season", "league", "round_no",
         "regatta_place", "path", "row_no",
     )
+
+
+def unify_appearances(survey: DataFrame, roster: DataFrame, entries: DataFrame, sailors: DataFrame, regattas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One appearance table from survey, rosters and entry forms, and the entries of unlisted sailors.
+
+    An entry form gives a name only, so it takes the ID of the listed sailor with
+    that folded name; survey and roster rows keep theirs.  One row per sailor,
+    regatta and team, with the sources that have it.  ``n_teams`` above 1 means that
+    several teams claim the sailor in that regatta.
+    """
+    from sailleague.operators.rosters import keyed_roster_with_sailors, sailor_keys
+    from sailleague.operators.survey import survey_appearances
+
+    key = ["sailor_id", "regatta_id", "code_key"]
+    rounds = regattas.select(F.col("season").alias("path_season"), F.col("league").alias("display_league"), "round_no", "regatta_id")
+    rostered = keyed_roster_with_sailors(roster, sailors).filter("sailor_id IS NOT NULL").join(rounds, ["path_season", "display_league", "round_no"])
+    named = match_regattas(entries, regattas).filter("matched").withColumn("name_key", full_name_key("first_name", "last_name"))
+    entered = named.join(sailor_keys(sailors), "name_key", "left")
+    unlisted = entered.filter("sailor_id IS NULL").select("first_name", "last_name", "club", "event", "round_no", "regatta_id")
+    sources = {
+        "in_survey": survey_appearances(survey),
+        "in_roster": rostered.withColumn("code_key", code_key("club")),
+        "in_entries": entered.filter("sailor_id IS NOT NULL").withColumn("code_key", code_key(extract_club_code("club"))),
+    }
+    rows = [df.select(*key, *(F.lit(flag == own).alias(flag) for flag in sources)) for own, df in sources.items()]
+    merged = reduce(DataFrame.unionByName, rows).groupBy(*key).agg(*(F.max(flag).alias(flag) for flag in sources))
+    n_teams = F.count(F.lit(1)).over(Window.partitionBy("sailor_id", "regatta_id"))
+    return merged.withColumn("n_teams", n_teams), unlisted

@@ -8,10 +8,11 @@ accent-folded key (``fold_name``), as each job states.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sailleague.functions.ids import legacy_id, sailor_name_key, stable_id
+from sailleague.functions.ids import legacy_id, roster_sailor_key, sailor_name_key, stable_id
+from sailleague.functions.labels import integral_number
 from sailleague.functions.text import WS_CLASS, fold_name, full_name_key, squish, strip_ws
 
 DEFAULT_LEAGUE = "Ekstraklasa"
@@ -20,6 +21,11 @@ DEFAULT_SEASON = 2024
 LEAGUE_SPELLING_FIXES = {"Ekstraklsa": "Ekstraklasa"}
 MISSING_SURNAME = "Brak"
 
+# Headers under which files give a sailor's name, the club code and the sailor ID; the first that a file has wins.
+NAME_HEADERS = ("Zawodnik", "Imie i nazwisko", "Imię i nazwisko", "Nazwisko i imię")
+CODE_HEADERS = ("Skrót", "Skrot", "Klub", "Zespół", "Zespol", "Skrót klubu", "Skrot klubu")
+ID_HEADERS = ("ID_Zawodnika", "ID", "id zawodnika")
+
 ROSTER_FILE = r"^Zawodnicy_(.+)_([0-9]{4})\.csv$"
 
 
@@ -92,16 +98,19 @@ def assign_name_ids(entries: DataFrame) -> DataFrame:
     )
 
 
-def _legacy_parts(roster: DataFrame) -> DataFrame:
+def _with_legacy_parts(roster: DataFrame) -> DataFrame:
     sailor = strip_ws(F.col("sailor"))
     tokens = F.split(sailor, WS_CLASS + "+")
     first = F.get(tokens, 0)
     rest = F.array_join(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(1))), " ")
     last = F.when(F.size(tokens) > 1, rest).otherwise(F.lit(MISSING_SURNAME))
     club = strip_ws(F.coalesce(F.col("club"), F.lit("")))
-    return roster.filter(sailor.isNotNull() & (sailor != "")).select(
-        "*", first.alias("first_name"), last.alias("last_name"), club.alias("club_code")
-    )
+    return roster.select("*", first.alias("first_name"), last.alias("last_name"), club.alias("club_code"))
+
+
+def _legacy_parts(roster: DataFrame) -> DataFrame:
+    sailor = strip_ws(F.col("sailor"))
+    return _with_legacy_parts(roster.filter(sailor.isNotNull() & (sailor != "")))
 
 
 def legacy_id_column() -> Column:
@@ -269,3 +278,58 @@ def reject_reasons(keyed: DataFrame, regattas: DataFrame) -> DataFrame:
         .when(F.col("_has_regatta").isNull(), "no_regatta")
     )
     return joined.select("path", "row_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def header_place(names: Column, headers: tuple[str, ...]) -> Column:
+    """Where the first of some headers stands among a file's lower-cased header names, from 1; NULL if it has none."""
+    places = [F.array_position(names, header.lower()) for header in headers]
+    return F.coalesce(*(F.when(place > 0, place) for place in places)).cast("int")
+
+
+def sort_lines_by_content(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tell roster files from ID lists by the headers they have.
+
+    ``lines`` come from ``read_by_header`` with header lines kept.  Returns
+    ``(roster, ids, rejects)``: (name, code) of files with a name and a code
+    column, (name, sailor_id) of files with a name and an ID column, and each other
+    file once with the columns it lacks.  A file with all three columns gives both.
+    Names and codes are trimmed and inner white space is collapsed; rows where
+    either is missing, empty or ``nan`` are dropped, and so are IDs that are no
+    whole numbers.
+    """
+    roles = {"name": NAME_HEADERS, "code": CODE_HEADERS, "sailor_id": ID_HEADERS}
+    found = lines.select("_file", "_fields", *(header_place(F.col("_names"), headers).alias(role) for role, headers in roles.items()))
+    value = lambda role: F.get("_fields", F.col(role) - 1)
+    rows = found.filter(F.size("_fields") > 0)
+    name, code = squish(value("name")), squish(value("code"))
+    roster = rows.filter("name IS NOT NULL AND code IS NOT NULL").select(name.alias("name"), code.alias("code"))
+    ids = rows.filter("name IS NOT NULL AND sailor_id IS NOT NULL").select(name.alias("name"), integral_number(value("sailor_id")).alias("sailor_id"))
+    lacking = F.concat_ws(", ", *(F.when(F.col(role).isNull(), F.lit(role)) for role in roles))
+    rejects = found.filter("name IS NULL OR (code IS NULL AND sailor_id IS NULL)").select("_file", lacking.alias("missing")).distinct()
+    return (
+        roster.filter(usable_name(F.col("name")) & usable_name(F.col("code"))),
+        ids.filter(usable_name(F.col("name")) & F.col("sailor_id").isNotNull()),
+        rejects,
+    )
+
+
+def sailor_id_crosswalk(roster: DataFrame, sailors: DataFrame) -> DataFrame:
+    """The listed sailor behind every ID that older appearance tables carry.
+
+    Those tables number sailors in three ways: ``legacy`` by prefixes of name and
+    club, ``name`` by the folded name, and ``season`` by league, club, name and
+    season (``infer_appearances``; a row without a club has none).  Each is computed for the
+    roster rows that match a listed sailor.  ``n_sailors`` above 1 means that the old
+    ID alone does not tell who it was; all candidates are kept.
+    """
+    rows = scan_rosters(roster).select("sailor", "club", "league", "season").distinct().withColumn("name_key", fold_name("sailor"))
+    found = rows.join(sailor_keys(sailors), "name_key")
+    code, full = strip_ws("club"), squish("sailor")
+    old = {
+        "legacy": F.when(strip_ws("sailor") != "", legacy_id_column()),
+        "name": stable_id(sailor_name_key("name_key")),
+        "season": F.when((code != "") & usable_name(full), stable_id(roster_sailor_key(_display_league(F.col("league")), code, full, F.col("season")))),
+    }
+    ids = _with_legacy_parts(found).select("sailor_id", F.explode(F.array(*(F.struct(F.lit(scheme).alias("scheme"), old_id.alias("old_id")) for scheme, old_id in old.items()))).alias("old"))
+    pairs = ids.select("old.scheme", "old.old_id", "sailor_id").filter("old_id IS NOT NULL").distinct()
+    return pairs.withColumn("n_sailors", F.count(F.lit(1)).over(Window.partitionBy("scheme", "old_id")))

@@ -92,6 +92,20 @@ def appearances_from_entries(spark: SparkSession, folder: str, out_dir: str | No
     return write_table(apps, f"{out}/appearances")
 
 
+def unify_appearances(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One appearance table from survey, rosters and entry forms, with the sources of each row.
+
+    Writes ``appearances`` and ``unlisted_entries`` (entries whose sailor is not on the
+    sailor list) under ``out_dir``; returns the written appearances.
+    """
+    out = out_dir or new_run_dir(spark, "unified_appearances")
+    apps, unlisted = appearances.unify_appearances(
+        survey_answers(spark, folder), roster_rows(spark, folder), participant_entries(spark, folder), sailor_master(spark, folder), _written_regattas(spark, folder, out)
+    )
+    write_table(unlisted, f"{out}/unlisted_entries")
+    return write_table(apps, f"{out}/appearances")
+
+
 def infer_appearances(spark: SparkSession, folder: str) -> DataFrame:
     """Rounds each rostered sailor sailed, inferred from the team's results."""
     rr = results.build_regatta_results(sheet_cells(spark, folder))

@@ -574,6 +574,73 @@ SELECT 'regatta_results.regatta_id|variant_id', CAST(regatta_id AS VARCHAR) || '
 FROM regatta_results GROUP BY regatta_id, variant_id HAVING count(*) > 1
 """
 
+SUGGEST_SAILOR_MATCHES_SQL = f"""
+WITH listed AS ({NORMALIZE_PERSON_NAMES_SQL}),
+names AS (
+  SELECT name_key, count(*) AS n_rows FROM ({MATCH_SAILORS_SQL}) WHERE NOT matched AND name_key <> '' GROUP BY name_key
+),
+near AS (
+  SELECT name_key, sailor_id, distance FROM (
+    SELECT n.name_key, l.sailor_id, levenshtein(n.name_key, l.name_key) AS distance FROM names n, listed l
+  ) WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY name_key)
+)
+SELECT name_key, sailor_id, distance, n_rows FROM names LEFT JOIN near USING (name_key)
+"""
+
+TEAM_HEAD_TO_HEAD_SQL = SHEET_CTES + """,
+placed AS (
+  SELECT season, league, round_no, race_label, code_key, min(place) AS place FROM race_results
+  WHERE NOT imputed AND code_key <> '' GROUP BY ALL
+)
+SELECT season, league, a.code_key AS team_a, b.code_key AS team_b, count(*) AS n_races,
+  count(*) FILTER (WHERE a.place < b.place) AS a_ahead, count(*) FILTER (WHERE a.place > b.place) AS b_ahead,
+  count(*) FILTER (WHERE a.place = b.place) AS level
+FROM placed a JOIN placed b USING (season, league, round_no, race_label) WHERE a.code_key < b.code_key
+GROUP BY ALL
+"""
+
+SHEET_CORRECTIONS_SQL = SHEET_CTES + f""",
+texts AS (
+  SELECT a.path, t.code_key, CASE WHEN role = 'place' THEN 'place' ELSE h END AS label,
+    string_agg({_strip("value")}, '|' ORDER BY a.row_no, a.col_no) AS text
+  FROM ann a JOIN team t USING (path, row_no) WHERE role IN ('place', 'race', 'final') GROUP BY ALL
+),
+rivals AS (
+  SELECT path, best, season, league, round_no FROM catalog WHERE round_no IS NOT NULL AND has_code AND path <> best
+)
+SELECT path, code_key, label, season, league, round_no, value, counted_value FROM (
+  SELECT r.path, t.code_key, t.label, r.season, r.league, r.round_no,
+    max(CASE WHEN t.path = r.path THEN t.text END) AS value, max(CASE WHEN t.path = r.best THEN t.text END) AS counted_value
+  FROM rivals r JOIN texts t ON t.path IN (r.path, r.best) GROUP BY ALL
+) WHERE value IS DISTINCT FROM counted_value
+"""
+
+AUDIT_SHEET_TOTALS_SQL = SHEET_CTES + """,
+scored_rows AS (
+  SELECT season, league, round_no, row_no, code_key, CAST(sum(place) AS DECIMAL(12,2)) AS scored_total FROM race_results GROUP BY ALL
+),
+totals_written AS (
+  SELECT c.season, c.league, c.round_no, a.row_no,
+    TRY_CAST(regexp_extract(a.value, '([0-9]+(\\.[0-9]+)?)', 1) AS DECIMAL(12,2)) AS written_total
+  FROM ann a JOIN counted c USING (path)
+  WHERE a.h = 'Σ' AND a.col_no = (SELECT min(b.col_no) FROM ann b WHERE b.path = a.path AND b.h = 'Σ')
+),
+judged AS (
+  SELECT s.*, w.written_total, p.place AS written_place,
+    (SELECT 1 + count(*) FROM scored_rows o WHERE (o.season, o.league, o.round_no) = (s.season, s.league, s.round_no) AND o.scored_total < s.scored_total) AS first_place,
+    (SELECT count(*) FROM scored_rows o WHERE (o.season, o.league, o.round_no) = (s.season, s.league, s.round_no) AND o.scored_total <= s.scored_total) AS last_place
+  FROM scored_rows s LEFT JOIN totals_written w USING (season, league, round_no, row_no)
+  LEFT JOIN regatta_results p USING (season, league, round_no, row_no)
+),
+found AS (
+  SELECT *, coalesce(written_total <> scored_total, false) AS total_wrong,
+    coalesce(written_place NOT BETWEEN first_place AND last_place, false) AS place_wrong
+  FROM judged
+)
+SELECT season, league, round_no, row_no, code_key, written_total, scored_total, written_place, first_place, last_place, total_wrong, place_wrong
+FROM found WHERE total_wrong OR place_wrong
+"""
+
 ORACLE_SQL = {
     "scan_result_tree": SCAN_RESULT_TREE_SQL,
     "classify_sheet_columns": CLASSIFY_SHEET_COLUMNS_SQL,
@@ -632,4 +699,8 @@ ORACLE_SQL = {
     "build_sailor_table": BUILD_SAILOR_TABLE_SQL,
     "match_sailors": MATCH_SAILORS_SQL,
     "find_duplicate_keys": FIND_DUPLICATE_KEYS_SQL,
+    "suggest_sailor_matches": SUGGEST_SAILOR_MATCHES_SQL,
+    "team_head_to_head": TEAM_HEAD_TO_HEAD_SQL,
+    "sheet_corrections": SHEET_CORRECTIONS_SQL,
+    "audit_sheet_totals": AUDIT_SHEET_TOTALS_SQL,
 }

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sailleague.functions.labels import classify_league, extract_club_code
-from sailleague.operators import results, rosters
+from sailleague.operators import results, rosters, suggestions
 from sailleague.session import new_run_dir
-from sailleague.sources.exports import write_table
+from sailleague.sources.exports import read_by_header, write_table
+from sailleague.sources.sheet_files import listed_files, relative_path
 from sailleague.sources.tables import participant_entries, roster_rows, sailor_master, sheet_cells
 
 
@@ -42,6 +43,11 @@ def match_sailors(spark: SparkSession, folder: str) -> DataFrame:
     return rosters.match_sailors(roster_rows(spark, folder), sailor_master(spark, folder))
 
 
+def suggest_sailor_matches(spark: SparkSession, folder: str, most: int = suggestions.MOST_EDITS) -> DataFrame:
+    """For roster names that match no listed sailor, the listed sailors with the nearest spelling."""
+    return suggestions.suggest_sailor_matches(roster_rows(spark, folder), sailor_master(spark, folder), most)
+
+
 def resolve_roster_ids(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Roster names resolved to sailor IDs by exact normalized name.
 
@@ -55,6 +61,26 @@ def resolve_roster_ids(spark: SparkSession, folder: str, out_dir: str | None = N
     return rosters.resolved_roster_table(r, u)
 
 
+def roster_from_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The club roster with sailor IDs, from a folder of CSV files whose headers vary.
+
+    Every file is sorted by the columns it has: rosters give names and club codes, ID
+    lists give names and sailor IDs.  Returns one row per distinct name, code and
+    sailor ID, without an ID if no list has exactly that name.  Written under
+    ``out_dir``: this ``roster``, the ``names_without_id``, and the ``rejects``, which
+    are the files that lack the columns for either, with what they lack.
+    """
+    out = out_dir or new_run_dir(spark, "roster_from_folder")
+    lines = read_by_header(spark, folder, nested=True, keep_headers=True)
+    names, ids, rejects = rosters.sort_lines_by_content(lines)
+    rejects = rejects.select(relative_path(F.col("_file"), folder).alias("path"), "missing")
+    empty = listed_files(spark, folder).filter("length = 0").select(relative_path(F.col("path"), folder).alias("path"), F.lit("name, code, sailor_id").alias("missing"))
+    write_table(rejects.unionByName(empty), f"{out}/rejects")
+    roster = write_table(names.distinct().join(ids.distinct(), "name", "left").select("name", "code", "sailor_id"), f"{out}/roster")
+    write_table(roster.filter("sailor_id IS NULL").select("name").distinct(), f"{out}/names_without_id")
+    return roster
+
+
 def roster_sailor_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (sailor, code, file) from all roster files."""
     return rosters.roster_sailor_codes(roster_rows(spark, folder))
@@ -71,6 +97,11 @@ def roster_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return rosters.roster_reject_report(roster_rows(spark, folder), sailor_master(spark, folder), regattas)
 
 
+def sailor_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed sailor behind every sailor ID that older appearance tables carry."""
+    return rosters.sailor_id_crosswalk(roster_rows(spark, folder), sailor_master(spark, folder))
+
+
 def extract_club_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Club code read from each distinct free-text club label."""
     labels = participant_entries(spark, folder).select("club").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sailleague.functions.ids import race_key, regatta_key, stable_id, variant_key
 from sailleague.functions.text import clean_name, code_key
-from sailleague.operators import results, sheets
+from sailleague.operators import comparisons, results, sheets
 from sailleague.session import new_run_dir
 from sailleague.sources.exports import write_table
 from sailleague.sources.tables import sheet_cells
@@ -76,6 +76,23 @@ def build_regatta_results(spark: SparkSession, folder: str) -> DataFrame:
     return results.build_regatta_results(sheet_cells(spark, folder))
 
 
+def sheet_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What differs between the sheet that counts for a round and its other sheets."""
+    return comparisons.sheet_corrections(sheet_cells(spark, folder))
+
+
+def audit_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Team rows whose written total or overall place does not follow from their race places."""
+    return comparisons.audit_sheet_totals(sheets.counted_cells(sheet_cells(spark, folder)))
+
+
+def team_head_to_head(spark: SparkSession, folder: str, season: int | None = None, league: str | None = None) -> DataFrame:
+    """Per league season and pair of teams, how often each finished ahead of the other."""
+    rows = results.race_results_detail(sheet_cells(spark, folder))
+    wanted = {"season": season, "league": league}
+    return comparisons.team_head_to_head(reduce(lambda df, kv: df.filter(F.col(kv[0]) == kv[1]), [kv for kv in wanted.items() if kv[1] is not None], rows))
+
+
 def regatta_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct regattas (ID, league, round, season): the roster lookup."""
     r = results.build_regattas(sheet_cells(spark, folder))

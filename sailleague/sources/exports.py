@@ -75,7 +75,7 @@ def write_round_exports(tables: dict[str, DataFrame], root: str, stage: bool = T
     return reduce(DataFrame.unionByName, counts)
 
 
-def read_by_header(spark: SparkSession, folder: str, folder_columns: str = "") -> DataFrame:
+def read_by_header(spark: SparkSession, folder: str, folder_columns: str = "", nested: bool = False, keep_headers: bool = False) -> DataFrame:
     """Every data line of the CSV files in a folder, beside the header of its own file.
 
     A CSV read of many files takes one header for all and reads the others by
@@ -85,8 +85,13 @@ def read_by_header(spark: SparkSession, folder: str, folder_columns: str = "") -
     ``folder_columns`` (a DDL string) or else inferred.  Unreadable files and
     empty lines are skipped, as are lines that repeat the header.  Lines are
     parsed at the width of the widest header, which is looked up first.
+
+    ``nested`` reads the ``.csv`` files at any depth, whatever their folders are called.
+    ``keep_headers`` keeps header lines too, with an empty ``_fields``.
     """
     reader = spark.read.option("ignoreCorruptFiles", True)
+    if nested:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     if folder_columns:
         reader = reader.schema(f"value string, {folder_columns}")
     lines = reader.text(folder).filter(F.col("value") != "")
@@ -101,16 +106,14 @@ def read_by_header(spark: SparkSession, folder: str, folder_columns: str = "") -
     schema = ", ".join(f"c{i} string" for i in range(widest))
 
     def fields(line: Column) -> Column:
-        parsed = F.from_csv(line, schema)
+        parsed = F.from_csv(line, schema, {"escape": '"'} if nested else None)
         return F.array(*[parsed[f"c{i}"] for i in range(widest)])
 
     names = F.transform(fields(F.ltrim(F.col("_header"), F.lit("\ufeff"))), lambda n: F.lower(F.trim(n)))
-    return (
-        lines.join(headers.select("_file", "_header", names.alias("_names")), "_file")
-        .filter(F.col("value") != F.col("_header"))
-        .withColumn("_fields", fields(F.col("value")))
-        .drop("value", "_start", "_header")
-    )
+    own = lines.join(headers.select("_file", "_header", names.alias("_names")), "_file")
+    is_header = F.col("value") == F.col("_header")
+    found = F.when(is_header, F.array().cast("array<string>")).otherwise(fields(F.col("value"))) if keep_headers else fields(F.col("value"))
+    return (own if keep_headers else own.filter(~is_header)).withColumn("_fields", found).drop("value", "_start", "_header")
 
 
 def field(rows: DataFrame, name: str) -> Column:

@@ -11,10 +11,13 @@ European code page), then Latin-1 when cp1250 meets an undefined byte.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes that cp1250 leaves undefined; a file holding one is read as Latin-1.
 CP1250_UNDEFINED = ("81", "83", "88", "90", "98")
@@ -25,21 +28,37 @@ def _file_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def listed_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Every file under ``root``; its content is only read if a job selects it."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .option("ignoreCorruptFiles", "true")
+        .load(root)
+    )
+
+
+def relative_path(uri: Column, root: str) -> Column:
+    """A file's path below ``root``."""
+    return F.regexp_extract(_file_path(uri), f"{re.escape(root.rstrip('/'))}/(.*)$", 1)
+
+
+def unreadable_files(spark: SparkSession, root: str, read: DataFrame, pattern: str = "*.csv") -> DataFrame:
+    """The files under ``root`` that are missing among those ``read``, with a reason."""
+    listed = listed_files(spark, root, pattern).select(relative_path(F.col("path"), root).alias("path"))
+    return listed.join(read.select("path"), "path", "left_anti").select("path", F.lit("unreadable file").alias("reason"))
+
+
 def decode_sheet_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Every file under ``root`` as text, with the encoding it was read in.
+    """Every readable file under ``root`` as text, with the encoding it was read in.
 
-    Returns ``path`` (relative to ``root``), ``encoding`` and ``text``.  Reading
+    Returns ``path`` (relative to ``root``), ``encoding``, ``text`` and ``modified_at``.  Reading
     cp1250 needs Java's full charset list, which this job switches on for the
     session (``spark.sql.legacy.javaCharsets``).
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(root)
-        .select(_file_path(F.col("path")).alias("full_path"), "content")
-    )
+    files = listed_files(spark, root, pattern)
     utf8 = F.is_valid_utf8(F.col("content"))
     has_bom = F.hex(F.substring(F.col("content"), 1, 3)) == "EFBBBF"
     undefined = "^(?:..)*?(?:" + "|".join(CP1250_UNDEFINED) + ")"
@@ -54,9 +73,15 @@ def decode_sheet_files(spark: SparkSession, root: str, pattern: str = "*.csv") -
         .when(cp1250_ok, F.decode("content", "windows-1250"))
         .otherwise(F.decode("content", "ISO-8859-1"))
     )
-    prefix = re.escape(root.rstrip("/")) + "/"
-    rel = F.regexp_extract(F.col("full_path"), f"{prefix}(.*)$", 1)
-    return files.select(rel.alias("path"), encoding.alias("encoding"), text.alias("text"))
+    path = relative_path(F.col("path"), root)
+    return files.select(path.alias("path"), encoding.alias("encoding"), text.alias("text"), F.col("modificationTime").alias("modified_at"))
+
+
+@F.udf(T.ArrayType(T.ArrayType(T.StringType())), useArrow=True)
+def csv_records(text: str) -> list[list[str]]:
+    """The records of a CSV text; commas, doubled quotes and line breaks inside quotes belong to the cell."""
+    csv.field_size_limit(len(text) + 1)
+    return list(csv.reader(io.StringIO(text, newline="")))
 
 
 def cells_from_text(files: DataFrame, modified_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
@@ -64,45 +89,24 @@ def cells_from_text(files: DataFrame, modified_at: Column | None = None) -> tupl
 
     ``files`` has ``path`` and ``text``.  Returns ``(cells, rejects)``: cells
     ``(path, row_no, col_no, header, value, modified_at)`` with ``row_no``
-    counting data lines from 1; rejects list empty files.  A column with an
-    empty header keeps its place.  Lines are parsed at the width of the widest
-    header, which is looked up first.  Quoted commas are handled; line breaks
-    inside quotes are not.
+    counting data records from 1; rejects list files without any.  A column with an
+    empty header keeps its place, a short record is filled with empty cells, and
+    what stands beyond the last header is left out.
     """
-    head = F.split_part(F.col("text"), F.lit("\n"), F.lit(1))
-    widest = files.agg(F.max(F.size(F.split(head, ",")))).first()[0] or 1
-    schema = ", ".join(f"c{i} string" for i in range(widest))
     stamp = modified_at if modified_at is not None else F.current_timestamp()
-    lines = files.select(
-        "path",
-        F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("line_no", "line"),
-        stamp.alias("modified_at"),
-    )
-    parsed = lines.select(
-        "path", "line_no", "line", "modified_at",
-        F.from_csv(F.col("line"), schema).alias("f"),
-    )
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(widest)])
-    header = parsed.filter(F.col("line_no") == 0).select(
-        "path", fields.alias("header_fields"),
-        F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1))).alias("width"),
-    )
-    body = parsed.filter((F.col("line_no") > 0) & (F.col("line") != "")).select(
-        "path", F.col("line_no").alias("row_no"), fields.alias("value_fields"), "modified_at"
+    read = files.select("path", csv_records("text").alias("records"), stamp.alias("modified_at"))
+    rows = read.select("path", "modified_at", F.get("records", 0).alias("headers"), F.posexplode(F.slice("records", 2, F.size("records"))).alias("place", "fields"))
+
+    def cell(header: Column, i: Column) -> Column:
+        return F.struct(i.alias("col_no"), header.alias("header"), F.coalesce(F.get("fields", i), F.lit("")).alias("value"))
+
+    cells = rows.filter(F.size("fields") > 0).select(
+        "path", (F.col("place") + 1).alias("row_no"), F.inline(F.transform("headers", cell)), "modified_at"
     )
-    joined = body.join(header, "path")
-    cells = joined.select(
-        "path", "row_no", "modified_at",
-        F.posexplode(F.arrays_zip(F.col("header_fields").alias("h"), F.col("value_fields").alias("v"))).alias(
-            "col_no", "hv"
-        ),
-        "width",
-    ).filter(F.col("col_no") < F.col("width"))
-    cells = cells.select(
-        "path", F.col("row_no").cast("int"), F.col("col_no").cast("int"),
-        F.coalesce(F.col("hv.h"), F.lit("")).alias("header"), F.coalesce(F.col("hv.v"), F.lit("")).alias("value"), "modified_at",
+    text = F.trim(F.col("text"))
+    empty = read.filter(F.size("records") < 2).join(files.select("path", text.alias("text")), "path").select(
+        "path", F.when(F.col("text") == "", "empty file").otherwise("no rows below the header").alias("reason")
     )
-    empty = files.filter(F.length(F.trim(F.col("text"))) == 0).select("path", F.lit("empty file").alias("reason"))
     return cells, empty
 
 

@@ -19,7 +19,7 @@ def test_csv_round_trip(spark, folder, tmp_dir):
     written = {r.kind: r for r in ap.write_table_and_rejects(spark, path, out_dir=tmp_dir, label="1 Liga").collect()}
     assert {r.slug for r in written.values()} == {"1_liga"}
 
-    table_dir = os.path.join(tmp_dir, "wystepowanie_1_liga")
+    table_dir = os.path.join(tmp_dir, "appearances_1_liga")
     back = spark.read.option("header", True).schema(
         "sailor_id long, regatta_id long, code_key string, variant_id long, regatta_place int, training string"
     ).csv(table_dir)
@@ -31,7 +31,7 @@ def test_csv_round_trip(spark, folder, tmp_dir):
             first = fh.readline()
         assert first == "" or first.startswith("sailor_id,")
 
-    rejects_dir = os.path.join(tmp_dir, "wystepowanie_1_liga_rejects")
+    rejects_dir = os.path.join(tmp_dir, "appearances_1_liga_rejects")
     if "rejects" in written:
         assert written["rejects"].n_rows > 0
         assert spark.read.option("header", True).csv(rejects_dir).count() == written["rejects"].n_rows
