@@ -9,7 +9,7 @@ from sailleague.functions.labels import classify_league, extract_club_code
 from sailleague.operators import results, rosters, suggestions
 from sailleague.session import new_run_dir
 from sailleague.sources.exports import read_by_header, write_table
-from sailleague.sources.sheet_files import listed_files, relative_path
+from sailleague.sources.sheet_files import empty_files, relative_path
 from sailleague.sources.tables import participant_entries, roster_rows, sailor_master, sheet_cells
 
 
@@ -73,8 +73,10 @@ def roster_from_folder(spark: SparkSession, folder: str, out_dir: str | None = N
     out = out_dir or new_run_dir(spark, "roster_from_folder")
     lines = read_by_header(spark, folder, nested=True, keep_headers=True)
     names, ids, rejects = rosters.sort_lines_by_content(lines)
-    rejects = rejects.select(relative_path(F.col("_file"), folder).alias("path"), "missing")
-    empty = listed_files(spark, folder).filter("length = 0").select(relative_path(F.col("path"), folder).alias("path"), F.lit("name, code, sailor_id").alias("missing"))
+    # Here file names are escaped as in web addresses, but for the plus sign.
+    file = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    rejects = rejects.select(relative_path(file, folder).alias("path"), "missing")
+    empty = empty_files(spark, folder).withColumn("missing", F.lit("name, code, sailor_id"))
     write_table(rejects.unionByName(empty), f"{out}/rejects")
     roster = write_table(names.distinct().join(ids.distinct(), "name", "left").select("name", "code", "sailor_id"), f"{out}/roster")
     write_table(roster.filter("sailor_id IS NULL").select("name").distinct(), f"{out}/names_without_id")

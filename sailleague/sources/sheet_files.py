@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,6 @@ from pyspark.sql import types as T
 CP1250_UNDEFINED = ("81", "83", "88", "90", "98")
 
 
-def _file_path(uri: Column) -> Column:
-    """File system path from a file URI: ``+`` kept, ``%xx`` escapes decoded."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def listed_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Every file under ``root``; its content is only read if a job selects it."""
     return (
@@ -39,15 +35,26 @@ def listed_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     )
 
 
-def relative_path(uri: Column, root: str) -> Column:
+def relative_path(path: Column, root: str) -> Column:
     """A file's path below ``root``."""
-    return F.regexp_extract(_file_path(uri), f"{re.escape(root.rstrip('/'))}/(.*)$", 1)
+    return F.regexp_extract(path, f"{re.escape(root.rstrip('/'))}/(.*)$", 1)
+
+
+def empty_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """The files of no length under ``root`` as ``path``.
+
+    Spark lists but never reads them, so their names come from its listing.
+    """
+    names = [(unquote(name),) for name in listed_files(spark, root, pattern).inputFiles()]
+    listed = spark.createDataFrame(names, "path string").select(relative_path(F.col("path"), root).alias("path"))
+    return listed.join(listed_files(spark, root, pattern).select(relative_path(F.col("path"), root).alias("path")), "path", "left_anti")
 
 
-def unreadable_files(spark: SparkSession, root: str, read: DataFrame, pattern: str = "*.csv") -> DataFrame:
+def unread_files(spark: SparkSession, root: str, read: DataFrame, pattern: str = "*.csv") -> DataFrame:
     """The files under ``root`` that are missing among those ``read``, with a reason."""
     listed = listed_files(spark, root, pattern).select(relative_path(F.col("path"), root).alias("path"))
-    return listed.join(read.select("path"), "path", "left_anti").select("path", F.lit("unreadable file").alias("reason"))
+    unreadable = listed.join(read.select("path"), "path", "left_anti").withColumn("reason", F.lit("unreadable file"))
+    return unreadable.unionByName(empty_files(spark, root, pattern).withColumn("reason", F.lit("empty file")))
 
 
 def decode_sheet_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:

@@ -1,51 +1,54 @@
 """Streaming ingest of result sheets.
 
 Sheets arrive as files of cells (every cell of a sheet in one file).  Each
-micro-batch is merged into a *sheet store*: the latest version of every
-sheet, partitioned by (season, league, round).  Only the rounds a batch
-touches are rebuilt: their regatta results are recomputed from the store
-(the counted sheet of a round is its greatest path, whatever the arrival
-order), and the standings of their league seasons are recomputed from the
-results.
-
-Exactly-once output without a transactional sink: every write of a batch is
-a deterministic function of (store, batch), and each replaced partition is
-rewritten whole with dynamic partition overwrite.  A batch replayed after a
-failure therefore rewrites the same partitions with the same rows.  The
-store is never read and overwritten by the same job: the merged rounds are
-first staged under the batch ID and the store partitions are overwritten
-from the staged copy.
-
-A round whose counted sheet yields no result rows still gets a marker row
-(``row_no`` NULL), so its old results are replaced; readers drop markers.
+micro-batch writes to folders of its own and replaces nothing:
+
+* the sheets it brought, under ``sheet_store/batch=<n>``;
+* the regatta results of the rounds it touches, rebuilt from the latest versions
+  of those rounds' sheets (the greatest path counts, whatever the arrival order);
+* the standings of the league seasons it touches.
+
+Readers take each round, and each league season, from the last batch that wrote
+it.  A batch depends only on its own sheets and on earlier batches' folders, so
+one that broke off anywhere is simply written again when the stream restarts:
+no row is lost or repeated.  A round or league season without rows gets a marker
+row, so it still replaces what earlier batches wrote; readers drop markers.
+
+The store is partitioned by season and league, and a batch reads only those that it
+touches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sailleague.operators import results, sheets, standings
-from sailleague.sources.exports import read_table_if_exists, writer_tasks
 
 CELL_SCHEMA = "path string, row_no int, col_no int, header string, value string, modified_at timestamp"
 ROUND = ["season", "league", "round_no"]
+LEAGUE_SEASON = ["season", "league"]
 RESULT_COLUMNS = ["row_no", "regatta_id", "variant_id", "code_key", "name", "place"]
 
 
-def _dynamic(writer):
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def latest_versions(cells: DataFrame) -> DataFrame:
+    """Keep only the latest version of every path: the newest, and of equally new ones that of the last batch."""
+    version = F.struct("modified_at", "batch")
+    newest = F.max(version).over(Window.partitionBy("path"))
+    return cells.withColumn("_newest", newest).filter(version == F.col("_newest")).drop("_newest", "batch")
 
 
-def latest_versions(cells: DataFrame) -> DataFrame:
-    """Keep only the latest version (``modified_at``) of every path."""
-    newest = F.max("modified_at").over(Window.partitionBy("path"))
-    return cells.withColumn("_newest", newest).filter(F.col("modified_at") == F.col("_newest")).drop("_newest")
+def last_written(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of each key from the last batch that wrote it."""
+    newest = F.max("batch").over(Window.partitionBy(*key))
+    return rows.withColumn("_newest", newest).filter("batch = _newest").drop("_newest", "batch")
 
 
 class SheetStreamState:
-    """Folders of one streaming ingest: store, staging, results, standings."""
+    """Folders of one streaming ingest: sheet store, results, standings and rejects, each with a folder per batch."""
 
     def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
@@ -54,51 +57,31 @@ class SheetStreamState:
         self.standings = f"{self.out}/season_standings"
         self.rejects = f"{self.out}/rejects"
 
-    def staging(self, batch_id: int) -> str:
-        return f"{self.out}/_staging/batch={batch_id}"
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of cells and rebuild the rounds it touches."""
+        """Store one micro-batch of cells and rebuild the rounds it touches."""
         spark = batch.sparkSession
+        own = f"batch={batch_id}"
         f = sheets.path_fields("path")
-        keyed = batch.select(
-            *[c.strip().split(" ")[0] for c in CELL_SCHEMA.split(",")],
-            f["season"].alias("season"), f["league"].alias("league"), f["round_no"].alias("round_no"),
-        )
+        keyed = batch.select(*[c.strip().split(" ")[0] for c in CELL_SCHEMA.split(",")], *(f[c].alias(c) for c in ROUND))
         no_round = keyed.filter(F.col("round_no").isNull()).select("path", "modified_at").distinct()
-        no_round.write.mode("overwrite").parquet(f"{self.rejects}/batch={batch_id}")
-        incoming = keyed.filter(F.col("round_no").isNotNull())
-        rounds = incoming.select(*ROUND).distinct()
-
-        stored = read_table_if_exists(spark, self.store)
-        if stored is not None:
-            current = stored.join(rounds, ROUND, "left_semi").select(*incoming.columns)
-            merged = current.unionByName(incoming)
-        else:
-            merged = incoming
-        merged = latest_versions(merged).dropDuplicates(["path", "row_no", "col_no"])
-
-        staged_path = self.staging(batch_id)
-        merged.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        # Each round's partition is written by one task, as one file, instead
-        # of a small file from every task that holds a few of its cells.
-        tasks = writer_tasks(spark)
-        _dynamic(staged.repartition(tasks, *ROUND).write.partitionBy(*ROUND)).parquet(self.store)
-
-        round_results = self.round_results(staged)
-        _dynamic(round_results.repartition(tasks, *ROUND).write.partitionBy(*ROUND)).parquet(self.results)
-
-        season_leagues = rounds.select("season", "league").distinct()
-        all_results = self.read_results(spark).join(season_leagues, ["season", "league"], "left_semi")
-        table = standings.season_standings(all_results)
-        markers = season_leagues.select(
-            "season", "league", *[F.lit(None).cast(t).alias(c) for c, t in STANDING_FIELDS]
-        )
-        _dynamic(
-            table.select("season", "league", *[c for c, _ in STANDING_FIELDS]).unionByName(markers)
-            .write.partitionBy("season", "league")
-        ).parquet(self.standings)
+        no_round.write.mode("overwrite").parquet(f"{self.rejects}/{own}")
+        arrived = keyed.filter(F.col("round_no").isNotNull())
+        arrived.repartition(*LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON).parquet(f"{self.store}/{own}")
+
+        store = spark.read.schema(f"{CELL_SCHEMA}, round_no int, batch int, season int, league string").parquet(self.store).filter(F.col("batch") <= batch_id)
+        rounds = store.filter(F.col("batch") == batch_id).select(*ROUND).distinct().cache()
+        touched = rounds.select(*LEAGUE_SEASON).distinct().collect()  # a few for each file of the batch
+        if touched:
+            here = reduce(lambda a, b: a | b, [F.col("season").eqNullSafe(r.season) & F.col("league").eqNullSafe(r.league) for r in touched])
+            wanted = reduce(lambda a, b: a & b, [store[c].eqNullSafe(rounds[c]) for c in ROUND])
+            versions = latest_versions(store.filter(here).join(rounds, wanted, "left_semi"))
+            self.round_results(versions).write.mode("overwrite").parquet(f"{self.results}/{own}")
+
+            table = standings.season_standings(self.read_results(spark, batch_id).filter(here))
+            markers = rounds.select(*LEAGUE_SEASON).distinct().select(*LEAGUE_SEASON, *[F.lit(None).cast(t).alias(c) for c, t in STANDING_FIELDS])
+            table = table.select(*LEAGUE_SEASON, *[c for c, _ in STANDING_FIELDS]).unionByName(markers)
+            table.write.mode("overwrite").parquet(f"{self.standings}/{own}")
+        rounds.unpersist()
 
     @staticmethod
     def round_results(staged: DataFrame) -> DataFrame:
@@ -115,13 +98,15 @@ class SheetStreamState:
         )
         return rows.unionByName(markers)
 
-    def read_results(self, spark: SparkSession) -> DataFrame:
-        """Current regatta results (markers dropped)."""
-        return spark.read.parquet(self.results).filter(F.col("row_no").isNotNull())
+    def read_results(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """Current regatta results, or those after an earlier batch."""
+        rows = spark.read.parquet(self.results)
+        rows = rows if up_to is None else rows.filter(F.col("batch") <= up_to)
+        return last_written(rows, ROUND).filter(F.col("row_no").isNotNull())
 
     def read_standings(self, spark: SparkSession) -> DataFrame:
-        """Current season standings (markers dropped)."""
-        return spark.read.parquet(self.standings).filter(F.col("code_key").isNotNull())
+        """Current season standings."""
+        return last_written(spark.read.parquet(self.standings), LEAGUE_SEASON).filter(F.col("code_key").isNotNull())
 
 
 RESULT_FIELDS = [

@@ -6,11 +6,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sailleague.operators import results, standings
-from sailleague.sources.sheet_files import cells_from_text, decode_sheet_files
-from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
+from sailleague.sources.sheet_files import cells_from_text, decode_sheet_files, unread_files
+from sailleague.streaming.sheets import CELL_SCHEMA, SheetStreamState, run_sheet_stream
 
 # Invented sheets: club names and places are made up for the tests.
 SHEET_A = "\ufeffM-sce,Skrót,Klub,R1,F2,Σ\n1,ABC,Klub Ąę,1,\"3,5 (RDG)\",4\n2, ab2 ,Klub Żółw,2,DNF,9\n"
@@ -41,7 +43,8 @@ def test_decode_and_read_cells(spark, tmp_dir):
     assert a[(1, "Klub")] == "Klub Ąę"
     # An empty file is skipped without failing the run: it yields no cells.
     assert cells.filter(F.col("path").endswith("empty.csv")).count() == 0
-    assert [r.reason for r in rejects.collect()] in ([], ["empty file"])
+    assert rejects.isEmpty()
+    assert [tuple(r) for r in unread_files(spark, root, files).collect()] == [("2030/1Liga/Runda 4/empty.csv", "empty file")]
 
 
 def test_decode_cp1250(spark, tmp_dir):
@@ -95,3 +98,30 @@ def test_stream_replaces_and_restarts(spark, tmp_dir):
     # A third sitting with nothing new changes nothing.
     again = run_sheet_stream(spark, src, out).read_results(spark)
     assert sorted(again.select(*cols).collect()) == sorted(got.select(*cols).collect())
+
+
+@pytest.mark.parametrize("broken", ["round_results", "read_results"])
+def test_a_batch_that_broke_off_is_written_again(spark, tmp_dir, monkeypatch, broken):
+    """The second batch fails after the sheets, or after the results, are written; both touch one round."""
+    src, out = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
+    t0 = dt.datetime(2030, 5, 1)
+    paths = [f"2030/Ekstraklasa/Runda {n}/2030 Ekstraklasa - {city}.csv" for n, city in ((1, "Hel"), (1, "Sopot"), (2, "Puck"))]
+    batches = [cells_rows(p, t0, [("AAA", 1 + i % 2), ("BBB", 2 - i % 2)]) for i, p in enumerate(paths)]
+    stage(spark, batches[0], src, 1_700_000_000)
+    run_sheet_stream(spark, src, out)
+    for i in (1, 2):
+        stage(spark, batches[i], src, 1_700_000_000 + i)
+
+    def fail(*args):
+        raise OSError("executor lost")
+
+    monkeypatch.setattr(SheetStreamState, broken, staticmethod(fail) if broken == "round_results" else fail)
+    with pytest.raises(StreamingQueryException):
+        run_sheet_stream(spark, src, out)
+    monkeypatch.undo()
+    state = run_sheet_stream(spark, src, out)
+    want = results.build_regatta_results(spark.createDataFrame(sum(batches, []), CELL_SCHEMA))
+    columns = ["season", "league", "round_no", "row_no", "regatta_id", "variant_id", "code_key", "place"]
+    assert sorted(state.read_results(spark).select(*columns).collect()) == sorted(want.select(*columns).collect())
+    ranks = lambda df: sorted(df.select("code_key", "season_points", "season_rank").collect())
+    assert ranks(state.read_standings(spark)) == ranks(standings.season_standings(want))
