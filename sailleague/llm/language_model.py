@@ -6,7 +6,7 @@ backoff weight of the word before it.  The latter is discounted in the same way;
 what that leaves over belongs to all unknown words together.
 
 * Counts up to ``DISCOUNTED`` are discounted by Good-Turing, from how many pairs
-  (or words) occur once, twice and so on.  Higher counts lose a hundredth, so
+  (or words) occur once, twice and so on, smoothed.  Higher counts lose a hundredth, so
   that every word leaves something over for successors not seen yet.
 * A backoff weight is the probability its word's known successors leave over,
   divided by the probability the lower model gives to all other words.  So the
@@ -35,6 +35,8 @@ from sailleague.llm.packed import by_block, joined, pack, rows_of, sum_by_key, u
 from sailleague.llm.words import NOT_BLANK, U64, mix64, split_words
 
 DISCOUNTED = 5
+# How the number of entries falls with their count, where too few are known to tell, and at least.
+STEEP, LEAST_STEEP = -2.0, -1.1
 BLOCK_TOKENS = 1_000_000
 START, END = U64(1), U64(2)
 
@@ -56,17 +58,16 @@ class Discounts:
 def good_turing(numbers: np.ndarray, up_to: int = DISCOUNTED) -> np.ndarray:
     """Katz's factors for counts 0 to ``up_to``, from the numbers of entries that occur 0, 1, 2, ... times.
 
-    Where these numbers are too few or uneven to give factors between 0 and 1,
-    half a count is taken off instead.
+    Good-Turing needs numbers that fall evenly.  So they are smoothed first: a line is
+    fitted to their logarithms over that of the count (numbers of 0 aside).  It falls
+    by more than 1, which keeps every factor between 0 and 1.
     """
-    r = np.arange(1, up_to + 1)
-    factors = np.zeros(up_to)
-    if (numbers[1 : up_to + 2] > 0).all():
-        over = (up_to + 1) * numbers[up_to + 1] / numbers[1]
-        if over < 1:
-            factors = ((r + 1) * numbers[r + 1] / (r * numbers[r]) - over) / (1 - over)
-    if not ((factors > 0) & (factors < 1)).all():
-        factors = (r - 0.5) / r
+    counts = np.arange(1, up_to + 2)
+    some = numbers[counts] > 0
+    slope = np.polyfit(np.log(counts[some]), np.log(numbers[counts][some]), 1)[0] if some.sum() > 1 else STEEP
+    smooth = counts ** min(slope, LEAST_STEEP)
+    r, over = counts[:-1], (up_to + 1) * smooth[-1]
+    factors = ((r + 1) * smooth[1:] / (r * smooth[:-1]) - over) / (1 - over)
     return np.concatenate(([0.0], factors))
 
 
@@ -181,9 +182,10 @@ def _partial_scores(rows: DataFrame, words: Discounts, pairs: Discounts, starts:
 
     For each word before others: its training count, the discounted counts and the
     word probabilities of the successors marked in this block, and how often each
-    document backs off behind it.
+    document backs off behind it.  Only words behind which some document backs off are
+    asked for, as most blocks know far more successors than they miss.
     """
-    packed = "tokens known base partial backoff_doc backoff_word backoff_times behind keys values".split()
+    packed = "tokens known base partial backoff_doc backoff_word backoff_times behind keys values asked".split()
     schema = T.StructType([*rows.schema[:3], *(T.StructField(c, T.BinaryType()) for c in packed)])
 
     def run(batches):
@@ -200,11 +202,12 @@ def _partial_scores(rows: DataFrame, words: Discounts, pairs: Discounts, starts:
                 seen = pair_count[b.pair] > 0
                 chance = np.where(seen, pairs.apply(pair_count[b.pair]) / np.maximum(behind[b.before], 1), below[b.tokens])
                 back = ~seen & (behind[b.before] > 0)
-                used = np.union1d(b.before[back], before)
+                asked = np.unique(b.before[back])
+                used = np.union1d(asked, before)
                 base = np.log10((count + 0.5) / (words.total + 0.5 * (words.distinct + 1)))
                 sums = [np.bincount(b.owner, weights=x, minlength=len(keys)) for x in (np.ones(len(b.tokens)), count[b.tokens] > 0, base[b.tokens], np.log10(chance))]
-                (doc, word), times = np.unique(np.stack([b.owner[back], np.searchsorted(used, b.before[back])]), axis=1, return_counts=True)
-                binary = [*map(pack, (*sums, doc, word, times, behind[used])), pack(b.words[used], True), pack(np.stack([kept[used], lower[used]], axis=1).ravel())]
+                (doc, word), times = np.unique(np.stack([b.owner[back], np.searchsorted(asked, b.before[back])]), axis=1, return_counts=True)
+                binary = [*map(pack, (*sums, doc, word, times, behind[asked])), pack(b.words[used], True), pack(np.stack([kept[used], lower[used]], axis=1).ravel()), np.isin(used, asked).tobytes()]
                 columns = [pa.array([number]), pa.array([keys], batch.schema.types[1]), pa.array([held_out]), *(pa.array([x], pa.binary()) for x in binary)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
@@ -226,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     rows = blocks.join(by_block(word_totals, "word_parts"), "block").join(by_block(pair_totals, "pair_parts"), "block")
     partial = write_table(_partial_scores(rows, words, pairs, starts), "lm-partial")
     sums = sum_by_key(partial, "lm-backoff", width=2)
-    found = partial.drop("keys", "values").join(by_block(sums, "parts"), "block", "left")
+    found = partial.drop("keys", "values", "asked").join(by_block(sums, "parts"), "block", "left")
     schema = T.StructType([T.StructField(key, blocks.schema["docs"].dataType.elementType), *T.StructType.fromDDL(
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")])
 

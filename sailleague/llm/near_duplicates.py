@@ -108,7 +108,7 @@ def _set_blocks(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
 def _sets(docs: DataFrame, key: str, text: str, width: int, similar: int) -> DataFrame:
     """Per document: its key, set size, a 128-bit digest of the set, and its shared shingles by rarity if it can have a link."""
     blocks = _set_blocks(docs, key, text, width)
-    counts = by_block(sum_by_key(blocks, "shingle-counts"), "parts", "common")
+    counts = by_block(sum_by_key(blocks, "shingle-counts", common=True), "parts", "common")
     rows = blocks.drop("keys", "values").join(counts, "block", "left")
     schema = T.StructType([T.StructField("doc", blocks.schema["docs"].dataType.elementType), *T.StructType.fromDDL("size long, digest_a long, digest_b long, shared binary")])
 

@@ -55,26 +55,30 @@ def rows_of(batch: pa.RecordBatch):
         yield tuple(c[i].as_py() for c in batch.columns)
 
 
-def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
+def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = False) -> DataFrame:
     """Totals over all blocks, written as a table with a row for each key range and block.
 
     ``blocks`` has ``block`` and, packed, ``keys`` (distinct, ascending) and
     ``values`` (``width`` doubles for each key).  In the table, ``totals`` are those of the block's keys
     in that range, and ``first`` tells which of them no earlier row of the range
-    had with a first value above 0, so each such key is marked once.  ``common``
-    holds those of the block's keys whose first total is at least 2.
+    had with a first value above 0, so each such key is marked once.  With
+    ``common``, a column of that name holds those of the block's keys whose first total is at least 2.
+    A block with an ``asked`` column (a byte for each key) only gets the totals of
+    keys for which that is 1, and no marks.
     """
     ranges = key_ranges(blocks.sparkSession)
 
     def split(batches):
         edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
         for batch in batches:
-            for block, keys, values in rows_of(batch):
+            for block, keys, values, *asked in rows_of(batch):
                 keys, values = unpack(keys, np.uint64, True), unpack(values, np.float64).reshape(-1, width)
+                asked = np.frombuffer(asked[0], dtype=np.uint8) if asked else np.zeros(len(keys), dtype=np.uint8)
                 cuts = np.searchsorted(keys, edges)
-                rows = [(i, block, pack(k, True), pack(v.ravel())) for i, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)]
+                parts = enumerate(zip(np.split(keys, cuts), np.split(values, cuts), np.split(asked, cuts)))
+                rows = [(i, block, pack(k, True), pack(v.ravel()), np.packbits(a).tobytes()) for i, (k, v, a) in parts if len(k)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "block", "keys", "values"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "block", "keys", "values", "asked"])
 
     def total(rows):
         keys = np.concatenate([unpack(r[2], np.uint64, True) for r in rows])
@@ -88,9 +92,13 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
         for r in rows:
             end = start + int.from_bytes(r[2][:8], "little")
             own = totals[at[start:end]]
-            out.append((r[0], r[1], pack(own.ravel()), np.packbits(first[start:end]).tobytes(), pack(keys[start:end][own[:, 0] >= 2], True)))
+            if some:
+                own, marks = own[np.unpackbits(np.frombuffer(r[4], dtype=np.uint8))[: end - start].astype(bool)], b""
+            else:
+                marks = np.packbits(first[start:end]).tobytes()
+            out.append((r[0], r[1], pack(own.ravel()), marks, *([pack(keys[start:end][own[:, 0] >= 2], True)] if common else [])))
             start = end
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["range", "block", "totals", "first", "common"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=names)
 
     def add(batches):
         held = []
@@ -103,9 +111,11 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1) -> DataFrame:
         if held:
             yield total(held)
 
-    dealt = blocks.select("block", "keys", "values").mapInArrow(split, "range long, block long, keys binary, values binary")
+    some = "asked" in blocks.columns
+    names = ["range", "block", "totals", "first", *(["common"] if common else [])]
+    dealt = blocks.select("block", "keys", "values", *(["asked"] if some else [])).mapInArrow(split, "range long, block long, keys binary, values binary, asked binary")
     dealt = dealt.repartition(max(1, ranges // 4), "range").sortWithinPartitions("range", "block")
-    return write_table(dealt.mapInArrow(add, "range long, block long, totals binary, first binary, common binary"), name)
+    return write_table(dealt.mapInArrow(add, "range long, block long, totals binary, first binary" + ", common binary" * common), name)
 
 
 def by_block(totals: DataFrame, name: str, *fields: str) -> DataFrame:

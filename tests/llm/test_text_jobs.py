@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,38 @@ def test_language_model_counts_and_normalisation(spark, docs):
     assert language_model.score_texts(empty(docs), training).isEmpty()
 
 
+def test_scores_match_a_plain_katz_model(docs):
+    """The same model in dictionaries, but for the discount factors, which are given."""
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1, block_tokens=300).collect()}
+    texts = {r.doc_id: [*words(r.text), None] for r in docs.collect()}
+    train = [own for k, own in texts.items() if k % 5 != 1]
+    single = Counter(w for own in train for w in own)
+    double = Counter(pair for own in train for pair in zip([0, *own], own))
+    behind = single | Counter({0: len(train)})
+
+    def discounting(counts):
+        factors = language_model.good_turing(np.bincount(np.minimum(list(counts.values()), 7), minlength=8))
+        assert all(0 < f < 1 for f in factors[1:])
+        return lambda c: c * factors[c] if c <= 5 else c - 0.01
+
+    one, two, total = discounting(single), discounting(double), single.total()
+    unknown = sum(c - one(c) for c in single.values()) / total
+    below = lambda w: one(single[w]) / total if w in single else unknown
+    after = {}
+    for (v, w), c in double.items():
+        after.setdefault(v, []).append((w, c))
+    for k, own in texts.items():
+        score = 0.0
+        for v, w in zip([0, *own], own):
+            if (v, w) in double:
+                score += math.log10(two(double[v, w]) / behind[v])
+            else:
+                known = after.get(v, [])
+                left = (1 - sum(two(c) for _, c in known) / behind[v]) / (1 - sum(below(x) for x, _ in known)) if known else 1
+                score += math.log10(below(w) * left)
+        assert found[k] == pytest.approx(score, rel=1e-9), k
+
+
 def test_probabilities_of_all_texts_add_up_to_one(spark):
     """All texts of up to six words, known ones and the unknown one; longer texts share what little is left."""
     train = [(5 * i, t) for i, t in enumerate(["", "a", "", "a b", "", "b", "a", "", "a a"])]
