@@ -124,29 +124,25 @@ class _Block:
 
 def _read_block(held_out: list[bool], sizes: bytes, words: bytes, tokens: bytes) -> _Block:
     size, words, tokens = unpack(sizes, np.int64), unpack(words, U64, True), unpack(tokens, np.int32)
-    before = np.concatenate(([0], tokens[:-1]))
+    before = np.roll(tokens, 1)
     before[np.cumsum(size) - size] = np.searchsorted(words, START)
-    owner = np.repeat(np.arange(len(size)), size)
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
     hashes = mix64(words[before] * U64(0x9E3779B97F4A7C15) + words[tokens])
     pairs, first, pair = np.unique(hashes, return_index=True, return_inverse=True)
-    return _Block(words, tokens, before, owner, ~np.array(held_out, dtype=bool)[owner], pairs, first, pair)
+    return _Block(words, tokens, before, owner, ~np.array(held_out, dtype=bool)[owner], pairs, first.astype(np.int32), pair.astype(np.int32))
 
 
-def _own_counts(blocks: DataFrame, pairs: bool) -> DataFrame:
-    """Each block's words or pairs with their counts in its training texts."""
+def _count_own(blocks: DataFrame, name: str, pairs: bool) -> DataFrame:
+    """Totals of each block's words or pairs over all training texts."""
 
-    def run(batches):
+    def read(batches):
         for batch in batches:
             for number, *row in rows_of(batch):
                 b = _read_block(*row)
-                if pairs:
-                    keys, at = b.pairs, b.pair[b.trained]
-                else:
-                    keys, at = b.words, b.tokens[b.trained]
-                counts = np.bincount(at, minlength=len(keys)).astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([x], pa.binary()) for x in (pack(keys, True), pack(counts)))], names=["block", "keys", "values"])
+                keys, at = (b.pairs, b.pair) if pairs else (b.words, b.tokens)
+                yield number, keys, np.bincount(at[b.trained], minlength=len(keys)).astype(float)[:, None]
 
-    return blocks.select("block", "held_out", "sizes", "words", "tokens").mapInArrow(run, "block long, keys binary, values binary")
+    return sum_by_key(blocks.select("block", "held_out", "sizes", "words", "tokens"), name, read=read)
 
 
 def _discounts(totals: DataFrame) -> Discounts:
@@ -199,8 +195,8 @@ def _partial_scores(rows: DataFrame, words: Discounts, pairs: Discounts, starts:
                 before, after = b.before[b.first[mine]], b.tokens[b.first[mine]]
                 kept = np.bincount(before, weights=pairs.apply(pair_count[mine]), minlength=len(b.words))
                 lower = np.bincount(before, weights=below[after], minlength=len(b.words))
-                seen = pair_count[b.pair] > 0
-                chance = np.where(seen, pairs.apply(pair_count[b.pair]) / np.maximum(behind[b.before], 1), below[b.tokens])
+                seen = (pair_count > 0)[b.pair]
+                chance = np.where(seen, pairs.apply(pair_count)[b.pair] / np.maximum(behind, 1)[b.before], below[b.tokens])
                 back = ~seen & (behind[b.before] > 0)
                 asked = np.unique(b.before[back])
                 used = np.union1d(asked, before)
@@ -222,8 +218,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     are used for training.
     """
     blocks = _token_blocks(docs, key, text, training, block_tokens)
-    word_totals = sum_by_key(_own_counts(blocks, False), "lm-words")
-    pair_totals = sum_by_key(_own_counts(blocks, True), "lm-pairs")
+    word_totals = _count_own(blocks, "lm-words", False)
+    pair_totals = _count_own(blocks, "lm-pairs", True)
     words, pairs = _discounts(word_totals), _discounts(pair_totals)
     starts = blocks.select(F.explode("held_out").alias("held_out")).filter("NOT held_out").count()
     rows = blocks.join(by_block(word_totals, "word_parts"), "block").join(by_block(pair_totals, "pair_parts"), "block")

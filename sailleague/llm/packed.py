@@ -10,6 +10,8 @@ each block, however frequent it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,7 +57,14 @@ def rows_of(batch: pa.RecordBatch):
         yield tuple(c[i].as_py() for c in batch.columns)
 
 
-def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = False) -> DataFrame:
+def packed_keys(batches, width: int = 1):
+    """Keys and values of blocks that hold them packed; with the marks of an ``asked`` column, if there is one."""
+    for batch in batches:
+        for block, keys, values, *asked in rows_of(batch):
+            yield block, unpack(keys, np.uint64, True), unpack(values, np.float64).reshape(-1, width), *asked
+
+
+def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = False, read: Callable | None = None) -> DataFrame:
     """Totals over all blocks, written as a table with a row for each key range and block.
 
     ``blocks`` has ``block`` and, packed, ``keys`` (distinct, ascending) and
@@ -64,21 +73,20 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = Fals
     had with a first value above 0, so each such key is marked once.  With
     ``common``, a column of that name holds those of the block's keys whose first total is at least 2.
     A block with an ``asked`` column (a byte for each key) only gets the totals of
-    keys for which that is 1, and no marks.
+    keys for which that is 1, and no marks.  Other ``blocks`` need a function to ``read``
+    them as ``packed_keys`` does, in the worker that deals the keys to ranges.
     """
     ranges = key_ranges(blocks.sparkSession)
 
     def split(batches):
         edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
-        for batch in batches:
-            for block, keys, values, *asked in rows_of(batch):
-                keys, values = unpack(keys, np.uint64, True), unpack(values, np.float64).reshape(-1, width)
-                asked = np.frombuffer(asked[0], dtype=np.uint8) if asked else np.zeros(len(keys), dtype=np.uint8)
-                cuts = np.searchsorted(keys, edges)
-                parts = enumerate(zip(np.split(keys, cuts), np.split(values, cuts), np.split(asked, cuts)))
-                rows = [(i, block, pack(k, True), pack(v.ravel()), np.packbits(a).tobytes()) for i, (k, v, a) in parts if len(k)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "block", "keys", "values", "asked"])
+        for block, keys, values, *asked in read(batches) if read else packed_keys(batches, width):
+            asked = np.frombuffer(asked[0], dtype=np.uint8) if asked else np.zeros(len(keys), dtype=np.uint8)
+            cuts = np.searchsorted(keys, edges)
+            parts = enumerate(zip(np.split(keys, cuts), np.split(values, cuts), np.split(asked, cuts)))
+            rows = [(i, block, pack(k, True), pack(v.ravel()), np.packbits(a).tobytes()) for i, (k, v, a) in parts if len(k)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "block", "keys", "values", "asked"])
 
     def total(rows):
         keys = np.concatenate([unpack(r[2], np.uint64, True) for r in rows])
@@ -113,7 +121,8 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = Fals
 
     some = "asked" in blocks.columns
     names = ["range", "block", "totals", "first", *(["common"] if common else [])]
-    dealt = blocks.select("block", "keys", "values", *(["asked"] if some else [])).mapInArrow(split, "range long, block long, keys binary, values binary, asked binary")
+    rows = blocks if read else blocks.select("block", "keys", "values", *(["asked"] if some else []))
+    dealt = rows.mapInArrow(split, "range long, block long, keys binary, values binary, asked binary")
     dealt = dealt.repartition(max(1, ranges // 4), "range").sortWithinPartitions("range", "block")
     return write_table(dealt.mapInArrow(add, "range long, block long, totals binary, first binary" + ", common binary" * common), name)
 
