@@ -12,7 +12,7 @@ Menus, headers and footers of the page, sidebars, notices, adverts, forms,
 scripts, styles and reader comments are never part of the text, wherever they
 stand.  A name such as ``sidebar`` can also stand on the wrapper around the whole
 page, so an element is not left out for its name if it holds the page's article
-or most of its running text (see ``_leave_out``).  Character references are decoded, white space inside a block becomes one
+(see ``_leave_out``).  Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by one space.
 
 A null or empty page has an empty text.  Pages without a URL count as one host.
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sailleague.llm.batches import annotate_texts, read_table, text_column, text_slices
+from sailleague.llm.packed import write_table
 
 MARKUP = re.compile(
     r"""<!--(?:.*?-->|.*)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(?P<odd_end>/?)(?P<odd>[a-zA-Z][^\s/>]*)[^>]*>|[^<]+|<""",
@@ -55,6 +56,15 @@ BOILERPLATE = re.compile(
 LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S))", re.I)
 # Discussions are left out however long they are, unless they hold the page's main element.
 DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.I)
+# Inserts are left out even where they are longer than the article, unless they hold it.
+INSERT = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|cookies?|consent|modal|newsletter|notice|notification|popup|promo|promoted|sponsored|sponsor|subscribe)(?:$|[\s_-])", re.I
+)
+HEADING = re.compile(r">h[1-6][^>]*$")
+# Share of a page's running text that its article's container holds at least.
+NEARLY_ALL = 0.9
+# Characters of host paths that are sent to every executor at most.
+SMALL_TABLE = 20_000_000
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -67,6 +77,7 @@ class Element:
     named: Element | None = None  # the nearest element, itself or around it, with a name of what is not the article
     article: bool = False  # an article or main element, or inside one
     discussion: bool = False
+    insert: bool = False
 
 
 @dataclass
@@ -78,28 +89,28 @@ class Page:
 
 
 @lru_cache(10_000)
-def _marks(rest: str) -> tuple[str, bool, bool, bool]:
-    """What an element's attributes say: its classes as part of a path, and whether it is hidden, named as boilerplate, a discussion."""
+def _marks(rest: str) -> tuple[str, bool, bool, bool, bool]:
+    """What an element's attributes say: its classes as part of a path, and whether it is hidden, named as boilerplate, a discussion, an insert."""
     marks = {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in ATTRIBUTE.finditer(rest)} if rest.strip() else {}
     names = LAYOUT.sub(" ", " ".join(marks.get(k, "") for k in ("class", "id", "role")))
     hidden = "hidden" in marks or marks.get("aria-hidden") == "true" or bool(HIDDEN.search(marks.get("style", "")))
     classes = "".join("." + c for c in sorted(set(re.sub(r"\d+", "#", marks.get("class", "")).split())))
-    return classes, hidden, bool(BOILERPLATE.search(names)), bool(DISCUSSION.search(names))
+    return classes, hidden, bool(BOILERPLATE.search(names)), bool(DISCUSSION.search(names)), bool(INSERT.search(names))
 
 
 def _leave_out(page: Page) -> None:
     """Drop the elements named as boilerplate, but for those around the page's article.
 
-    Such an element stays if it holds most of the page's running text, or an
-    article where none stands elsewhere.  Discussions never stay, nor does
-    anything beside an article that it does not hold.
+    Such an element stays if it holds an article where none stands elsewhere, or most
+    of the page's running text and no article stands outside it.  Inserts only stay for
+    the former, discussions never.
     """
     total, elsewhere, sizes, holds = 0, False, {}, set()
     for element, text, linked in page.texts:
         if text is None or linked or element.discussion or not (size := len(text.strip())):
             continue
         total += size
-        elsewhere |= element.article and not element.named
+        elsewhere |= element.article and not element.named and not HEADING.search(element.path)
         around = element.named
         while around:
             sizes[id(around)] = sizes.get(id(around), 0) + size
@@ -109,7 +120,7 @@ def _leave_out(page: Page) -> None:
     for element in page.elements[1:]:
         if element.named is element and not element.dropped:
             most, article = 2 * sizes.get(id(element), 0) > total, id(element) in holds
-            element.dropped = element.discussion or not (most and (article or element.article or not elsewhere) or article and not elsewhere)
+            element.dropped = element.discussion or not (article and (most or not elsewhere) or most and not elsewhere and not element.insert)
         element.dropped |= element.parent.dropped
     page.texts = [x for x in page.texts if x[1] is None or not x[0].dropped]
 
@@ -157,13 +168,13 @@ def read_page(source: str) -> Page:
                     break
         if tag in EMPTY:
             continue
-        classes, hidden, boilerplate, discussion = _marks(m["rest"] or "")
+        classes, hidden, boilerplate, discussion, insert = _marks(m["rest"] or "")
         parent = stack[-1]
         dropped = parent.dropped or tag in DROPPED or (tag == "header" and not parent.article) or hidden
         path = parent.path if tag in INLINE else parent.path + ">" + tag + classes
         element = Element(tag, path, dropped, parent, parent.named, parent.article or tag in ("article", "main"), parent.discussion)
         if boilerplate and tag not in ("html", "body", "article", "main"):
-            element.named, element.discussion = element, parent.discussion or discussion
+            element.named, element.discussion, element.insert = element, parent.discussion or discussion, insert
             named = True
         around = element if tag == "main" else None
         while around and around.discussion:
@@ -183,8 +194,9 @@ def read_page(source: str) -> Page:
 
 
 def best_container(page: Page) -> tuple[Element, float]:
-    """The element with the most running text in blocks of its own; an article or main element around it is preferred."""
+    """The article or main element around the most running text; without one, the smallest element that holds nearly all of it."""
     scores: dict[int, float] = {}
+    running: dict[int, int] = {}
     known = {id(e): e for e in page.elements}
     for element, text, linked in page.texts:
         if text is None or not (size := len(text.strip())):
@@ -193,17 +205,25 @@ def best_container(page: Page) -> tuple[Element, float]:
         while block.tag in INLINE and block.parent:
             block = block.parent
         container = block.parent if block.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td") and block.parent else block
+        running[id(container)] = running.get(id(container), 0) + (0 if linked else size)
         scores[id(container)] = scores.get(id(container), 0.0) + (-size if linked else size)
         if container.parent:
             scores[id(container.parent)] = scores.get(id(container.parent), 0.0) + (-size if linked else size) / 2
     if not scores:
         return page.elements[0], 0.0
     key = max(scores, key=lambda k: (scores[k], known[k].path.count(">")))
-    best = known[key]
-    around = best
+    around = known[key]
     while around.parent and around.tag not in ("article", "main"):
         around = around.parent
-    return (around if around.tag in ("article", "main") else best), scores[key]
+    if around.tag in ("article", "main"):
+        return around, scores[key]
+    held = dict.fromkeys(known, 0)
+    for element in reversed(page.elements):  # children stand behind their parents
+        held[id(element)] += running.get(id(element), 0)
+        if element.parent:
+            held[id(element.parent)] += held[id(element)]
+    enough = [e for e in page.elements if held[id(e)] >= NEARLY_ALL * held[id(page.elements[0])]]
+    return enough[-1], scores[key]
 
 
 def container_text(page: Page, path: str | None) -> str:
@@ -250,7 +270,10 @@ def vote_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
 def extract_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """Per page: key, URL, and the main text."""
     rows = pages.select(F.col(key), F.col(url), F.col(source).cast("string").alias("html"), host(url).alias("host"))
-    joined = rows.join(vote_paths(pages, url, source), "host", "left").select(key, url, "html", "path")
+    # One short row for each host: few hosts go to the pages, so that large hosts need not meet in one task.
+    paths = write_table(vote_paths(pages, url, source), "host-paths")
+    small = (paths.agg(F.sum(F.length("host") + F.length("path"))).first()[0] or 0) <= SMALL_TABLE
+    joined = rows.join(F.broadcast(paths) if small else paths, "host", "left").select(key, url, "html", "path")
     schema = T.StructType([*joined.schema[:2], T.StructField("text", T.StringType())])
 
     def run(batches):
