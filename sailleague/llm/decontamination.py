@@ -253,8 +253,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents, all columns as they are, without those that are contaminated."""
-    found = _find_hits(docs, benchmark, text, docs.columns, "item_id", "text", WINDOW, block_words)
-    return found.filter(~_is_contaminated()).select(*docs.columns)
+    names = [f"c{i}" for i in range(len(docs.columns))]  # clash with nothing, whatever the columns are called
+    found = _find_hits(docs.toDF(*names), benchmark, names[docs.columns.index(text)], names, "item_id", "text", WINDOW, block_words)
+    return found.filter(~_is_contaminated()).select(*names).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
