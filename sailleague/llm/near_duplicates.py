@@ -288,9 +288,21 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
-    """The documents, all columns as they are, but only the one with the least key of each group; those without a key stay."""
-    rest = group_near_duplicates(docs, key, text, width, similar).filter(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(rest, key, "left_anti").select(*docs.columns)
+    """One document of each group, all columns as they are: the one with the least key.
+
+    Rows are told apart by key and text, so different texts under one key are judged
+    each by itself, and of rows that repeat both one stays.  Rows without a key are
+    judged like others, but rather give way to one with a key.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]  # clash with nothing, whatever the columns are called
+    own_key, own_text = (F.col(names[docs.columns.index(c)]) for c in (key, text))
+    rows = docs.toDF(*names).withColumn("row", F.struct(own_key.isNull().alias("unnamed"), own_key.alias("key"), F.xxhash64(own_text).alias("hash")))
+    groups = group_near_duplicates(rows.select("row", own_text.alias("text")), "row", "text", width, similar)
+    groups = write_table(groups.groupBy("row").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n")), "groups")
+    kept = rows.join(groups.filter("row != first").select("row"), "row", "left_anti")
+    repeated = groups.filter("row = first AND n > 1").select("row")
+    once = kept.join(repeated, "row", "left_anti").unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return once.select(*names).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

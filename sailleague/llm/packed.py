@@ -46,9 +46,9 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def key_ranges(spark) -> int:
-    """Number of key ranges: a few for each shuffle partition, so they even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def key_ranges(blocks: DataFrame) -> int:
+    """Number of key ranges: a few for each shuffle partition, so they even out, and one for a few blocks, so each fits a task."""
+    return max(4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // 4)
 
 
 def rows_of(batch: pa.RecordBatch):
@@ -76,7 +76,7 @@ def sum_by_key(blocks: DataFrame, name: str, width: int = 1, common: bool = Fals
     keys for which that is 1, and no marks.  Other ``blocks`` need a function to ``read``
     them as ``packed_keys`` does, in the worker that deals the keys to ranges.
     """
-    ranges = key_ranges(blocks.sparkSession)
+    ranges = key_ranges(blocks)
 
     def split(batches):
         edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)

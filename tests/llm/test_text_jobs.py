@@ -92,6 +92,18 @@ def test_near_duplicate_groups_match_all_pairs(docs):
     assert near_duplicates.group_near_duplicates(empty(docs)).isEmpty()
 
 
+def test_dropping_decides_row_by_row(spark):
+    """Repeated rows, several texts under one key, rows without a key, and columns with awkward names."""
+    text, other = " ".join(VOCABULARY), "something else that nobody wrote before"
+    rows = [(5, "u", 1), (5, "u", 1), (1, text, 2), (7, text, 3), (7, other, 4), (None, text, 5), (None, "alone", 6), (8, None, 7), (9, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int").withColumn("_runs", F.lit(1)).withColumn("row", F.lit(2))
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["a.b"] for r in kept.collect()) == [1, 2, 4, 6, 7, 8]
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([("x", other)], "item_id string, text string"))
+    assert clean.columns == docs.columns and sorted(r["a.b"] for r in clean.collect()) == [1, 1, 2, 3, 5, 6, 7, 8]
+
+
 def test_set_search_finds_every_link():
     draw = np.random.default_rng(5)
     base = draw.choice(10_000, 120, replace=False)
@@ -262,6 +274,23 @@ def test_wrappers_named_like_boilerplate_keep_the_article():
     assert text(f"{article}{related.replace('article', 'div')}{side}") == "The race was won by a boat length."
 
 
+def test_inserts_longer_than_the_article_are_left_out():
+    text = lambda page: html_text.container_text(html_text.read_page(f"<body>{page}</body>"), None)
+    story = "<p>The race was won by a boat length.</p>"
+    for name in ("advert", "cookie-notice", "newsletter box", "promo"):
+        insert = f'<div class="{name}"><p>A text that is far longer than the whole article, and which nobody came to this page to read</p></div>'
+        for page in (f"<article>{story}{insert}</article>", f"<main><h1></h1>{insert}{story}</main>", f'<div class="story">{story}</div>{insert}'):
+            assert text(page) == "The race was won by a boat length."
+    assert text(f'<main><h1>Won</h1><div class="page-social">{story}</div></main>') == "Won The race was won by a boat length."
+
+
+def test_an_article_in_sibling_blocks_is_whole(spark):
+    page = '<body><ul><li><a href="/">Home</a></li></ul><div class="page"><div class="intro"><p>{} in short.</p></div><div class="story"><p>And at much greater length, {}.</p><p>The end.</p></div></div></body>'
+    rows = [(i, "http://a.example/x", page.format(w, w)) for i, w in enumerate(["Wind", "Rain", "Fog"])]
+    found = {r.page_id: r.text for r in html_text.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{w} in short. And at much greater length, {w}. The end." for i, w in enumerate(["Wind", "Rain", "Fog"])}
+
+
 def test_fingerprints_follow_edits(spark, docs):
     texts = ["".join(random.Random(i).choices("abcdefgh ", k=3000)) for i in range(12)]
     rows = [(i, t, t[:700] + "x" + t[700:]) for i, t in enumerate(texts)] + [(20, None, ""), (21, texts[0], texts[1])]
@@ -339,3 +368,19 @@ def test_threats_count_with_a_target_on_either_side():
     assert score("I will kill you") == score("You will kill") == toxicity.THREAT_WEIGHT
     assert score("I will kill you.") > score("I will not kill you.") > 0
     assert score("Kill the engine. You sail.") == score("You sail. Kill the engine") == score("Do not kill the engine") == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "none"])
+def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, tmp_dir, folder):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if folder == "none":
+        for name in ("documents", "labels", "benchmark"):
+            spark.read.parquet(f"{source}/{name}.parquet").filter("false").write.parquet(f"{tmp_dir}/{name}.parquet")
+        assert corpus_pipeline.run(spark, tmp_dir).isEmpty()
+        return
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, source)
+        assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
+    tokens = corpus_pipeline.run(spark, source)
+    assert 0 < tokens.count() < docs.count()
