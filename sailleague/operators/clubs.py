@@ -13,7 +13,7 @@ are reduced to one row per key before they are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sailleague.functions.ids import stable_id, variant_key
@@ -121,8 +121,8 @@ def pick_variant_per_code(variants: DataFrame) -> DataFrame:
 def club_name_conflicts(mentions: DataFrame) -> DataFrame:
     """Code keys seen under two or more names, with the mentions of each name."""
     pairs = mentions.groupBy("code_key", "name").agg(F.count(F.lit(1)).alias("n"))
-    names = F.count(F.lit(1)).over(Window.partitionBy("code_key"))
-    return pairs.withColumn("_names", names).filter(F.col("_names") >= 2).drop("_names")
+    several = pairs.groupBy("code_key").agg(F.count(F.lit(1)).alias("names")).filter("names >= 2")
+    return pairs.join(several, "code_key", "left_semi")
 
 
 def club_code_frequency(mentions: DataFrame) -> DataFrame:

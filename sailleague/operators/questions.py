@@ -49,12 +49,14 @@ def team_points(regatta_results: DataFrame) -> DataFrame:
     )
 
 
-def sailor_points(crew: DataFrame, regatta_results: DataFrame) -> DataFrame:
-    """Points of each distinct appearance that has race results.
+def sailor_points(appearances: DataFrame, race_results: DataFrame, regatta_results: DataFrame) -> DataFrame:
+    """Points of each appearance whose team has race results.
 
-    One row per appearance and matching regatta result row.
+    ``appearances``: distinct (sailor_id, regatta_id, code_key).  One row per
+    appearance and matching regatta result row.
     """
-    apps = crew.select("sailor_id", "regatta_id", "code_key").distinct()
+    raced = race_results.select("regatta_id", "code_key").distinct()
+    apps = appearances.join(raced, ["regatta_id", "code_key"], "left_semi")
     return apps.join(team_points(regatta_results), ["regatta_id", "code_key"]).select(
         "sailor_id", "regatta_id", "code_key", *ROUND_KEY, "points"
     )

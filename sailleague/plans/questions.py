@@ -24,18 +24,14 @@ def _aliases(spark, folder) -> DataFrame:
     return clubs.explode_club_aliases(club_registry(spark, folder))
 
 
-def _crew(spark, folder) -> DataFrame:
-    return questions.crew_results(_apps(spark, folder), _race_results(spark, folder))
-
-
 def _points(spark, folder) -> DataFrame:
     rr = results.build_regatta_results(sheet_cells(spark, folder))
-    return questions.sailor_points(_crew(spark, folder), rr)
+    return questions.sailor_points(_apps(spark, folder), _race_results(spark, folder), rr)
 
 
 def crew_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each survey appearance joined to its team's race results in the regatta."""
-    return _crew(spark, folder).drop("boat_no")
+    return questions.crew_results(_apps(spark, folder), _race_results(spark, folder)).drop("boat_no")
 
 
 def sailor_wins(spark: SparkSession, folder: str, sailor_id=None) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sailleague.functions.ids import race_key, regatta_key, stable_id, variant_key
 from sailleague.functions.text import clean_name, code_key
-from sailleague.operators import comparisons, results, sheets
-from sailleague.session import new_run_dir
+from sailleague.operators import comparisons, ratings, results, sheets
+from sailleague.session import new_run_dir, work_root
 from sailleague.sources.exports import write_table
 from sailleague.sources.tables import sheet_cells
 
@@ -93,6 +93,12 @@ def team_head_to_head(spark: SparkSession, folder: str, season: int | None = Non
     return comparisons.team_head_to_head(reduce(lambda df, kv: df.filter(F.col(kv[0]) == kv[1]), [kv for kv in wanted.items() if kv[1] is not None], rows))
 
 
+def rate_teams_across_leagues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's strength on one scale, since points of different leagues don't compare."""
+    work_root(spark)  # names the folder for checkpoints where the session has none
+    return ratings.rate_teams(team_head_to_head(spark, folder))
+
+
 def regatta_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct regattas (ID, league, round, season): the roster lookup."""
     r = results.build_regattas(sheet_cells(spark, folder))
