@@ -15,7 +15,8 @@ Two deterministic transducers are compiled from the vocabulary:
   first reached, and each distinct piece of a batch is read once.
 
 Added tokens in a text count as one and cut it, as in encoding.  Null texts are
-counted as empty ones.
+counted as empty ones, and repeated rows are all returned.  A long piece without
+breaks needs no more states than short ones.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from sailleague.llm.words import U64, mix64, position_values
 
 OVER = 512
 CHUNK = 256
-KEPT_STATES = 400_000
+KEPT_STATES = 200_000
+KEPT_COUNTS = 400_000
 
 # Character classes.  The letters that can follow an apostrophe in a contraction have their own.
 SPACE, BLANK, NUMBER, LETTER, OTHER, QUOTE, SINGLE, R, V, L, E, END = range(12)
@@ -120,53 +122,62 @@ def piece_starts(kinds: np.ndarray, step: np.ndarray, marks: np.ndarray, chunk:
 
 
 class Counter:
-    """The counting transducer; ``emitted`` belongs to the one transition into each state."""
+    """The counting transducer.
+
+    Later steps can only read the starts from which a vocabulary string may still
+    grow.  So a state holds the bytes since the earliest such start and, for each of
+    them, its distance, the last token before it and the tokens counted since.
+    """
 
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
-        # Longest vocabulary string by its last three bytes; shorter strings under what they have.
-        self.longest: dict[bytes, int] = {}
-        for string in bpe.ids:
-            self.longest[string[-3:]] = max(len(string), self.longest.get(string[-3:], 0))
+        self.growing = {string[:n] for string in bpe.ids for n in range(1, len(string))}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.next: dict[int, int] = {}
-        self.last, self.total, self.emitted = [-1], [0], [0]
+        self.next: dict[int, tuple[int, int]] = {}  # by state and byte: next state, change of the number of tokens
+        self.held: list[tuple] = []
+        self.numbers: dict[tuple, int] = {}
+        self._number((b"", ((0, -1, 0),)))
+
+    def _number(self, held: tuple) -> int:
+        if held not in self.numbers:
+            self.numbers[held] = len(self.held)
+            self.held.append(held)
+        return self.numbers[held]
 
     def adjoin(self, left: int, right: int) -> bool:
         """Whether two tokens can stand side by side: their joint bytes encode to just them."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= KEPT_STATES:
+            if len(self.pairs) >= KEPT_COUNTS:
                 self.pairs.clear()
             strings = self.bpe.strings
             known = self.pairs[left, right] = self.bpe.merge(strings[left] + strings[right]) == [left, right]
         return known
 
-    def _compile(self, piece: bytes, end: int, walk: list[int]) -> int:
-        for start in range(max(0, end - self.longest.get(piece[max(0, end - 3) : end], 2)), end):
-            token = self.bpe.ids.get(piece[start:end])
-            if token is not None and (start == 0 or self.adjoin(self.last[walk[start]], token)):
+    def _compile(self, state: int, byte: int) -> tuple[int, int]:
+        tail, starts = held = self.held[state]
+        if len(self.held) > KEPT_STATES:
+            self.reset()
+            state = self._number(held)
+        tail += bytes([byte])
+        for back, last, since in starts:
+            token = self.bpe.ids.get(tail[len(tail) - back - 1 :])
+            if token is not None and (last < 0 or self.adjoin(last, token)):
                 break
-        state = len(self.last)
-        self.last.append(token)
-        self.total.append(self.total[walk[start]] + 1)
-        self.emitted.append(self.total[state] - self.total[walk[-1]])
-        self.next[walk[-1] << 8 | piece[end - 1]] = state
-        return state
+        more = 1 - since
+        live = [(back + 1, last, since + more) for back, last, since in starts if tail[len(tail) - back - 1 :] in self.growing]
+        live.append((0, token, 0))
+        found = self.next[state << 8 | byte] = self._number((tail[len(tail) - live[0][0] :], tuple(live))), more
+        return found
 
     def count(self, piece: bytes) -> int:
-        if len(self.last) > KEPT_STATES:
-            self.reset()
-        walk, tokens = [0], 0
-        for end, byte in enumerate(piece, 1):
-            state = self.next.get(walk[-1] << 8 | byte)
-            if state is None:
-                state = self._compile(piece, end, walk)
-            walk.append(state)
-            tokens += self.emitted[state]
+        state = tokens = 0
+        for byte in piece:
+            state, more = self.next.get(state << 8 | byte) or self._compile(state, byte)
+            tokens += more
         return tokens
 
 
@@ -194,7 +205,7 @@ class TokenCounter:
         hashes = np.add.reduceat(values, starts)
         hashes[kinds[starts] == END] = 0
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > 2 * KEPT_STATES:
+        if len(self.known) + len(distinct) > 2 * KEPT_COUNTS:
             self.known.clear()
         counts = np.empty(len(distinct), dtype=np.int64)
         known = self.known

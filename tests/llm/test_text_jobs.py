@@ -201,6 +201,19 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert len(scores) == len(ask) and 0.98 < sum(10**x for x in scores) <= 1 + 1e-9
 
 
+def test_token_counter_states_stay_few(monkeypatch):
+    counter = token_counts.Counter(bpe.ByteBpe(bpe.read_definition(None)))
+    assert counter.count(b"the" * 50_000) == len(counter.bpe.merge(b"the" * 50_000)) and len(counter.held) < 500
+    piece = "".join(np.random.default_rng(5).choice(list("etaoinshrdż"), 5_000)).encode()
+    want = len(counter.bpe.merge(piece))
+    assert counter.count(piece) == want
+    monkeypatch.setattr(token_counts, "KEPT_STATES", 50)  # dropped in the middle of the piece
+    assert counter.count(piece) == want
+    counter.reset()
+    assert counter.count(piece) == want and len(counter.held) <= 52
+
+
+
 def test_tokens_match_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
