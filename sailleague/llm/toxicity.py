@@ -1,34 +1,38 @@
 """Score texts for toxicity with a weighted finite-state pattern grammar.
 
-A lexicon maps words to the grammar's symbols: insult, threat, target, negation,
-report, quotation mark and clause end.  Four small transducers read a clause one
-after another and rewrite its symbols:
-
-* negation turns an insult or threat just behind a negation into a denied one;
+A lexicon of English, German, French and Spanish maps words to the grammar's
+symbols.  Small transducers read a clause one after another and rewrite them:
+
+* threat looks for a violent verb with a person as its object: behind it
+  ("kill you", "töte dich"), before it where the language puts it there ("te
+  tuer", "dich umbringen"), or in the verb itself ("matarte").  The verbs'
+  weights are held until the clause ends.  They count in full if the clause also
+  has a speaker ("I will"), and in part if not ("smoking can kill you");
+* negation turns insults and threats just behind a negation into denied ones;
 * reported speech turns those behind a verb of saying, or between quotation
   marks, into reported ones;
-* threat keeps threatening verbs only where the clause holds a target, before or
-  behind them: their weight is held until the clause ends;
-* target strengthens an insult in a clause that addresses someone.
+* insult strengthens insults that address someone or stand beside another one,
+  and weakens words for rubbish that do neither ("the garbage truck").
 
 They are composed into one deterministic transducer whose arcs carry factors, so
 a text is read once.  A clause scores its insults' and threats' weights times
 those factors, and a text is judged by its clauses, not by single words.
 
-Beside a short list of common English insults, insults are learned from
-labelled texts: words and word beginnings that are far more frequent in toxic
-texts, weighted by log-odds.  A logistic curve over the clause scores, fitted on
-labelled texts that the lexicon was not learned from, gives the score.  At most
-``TRAINING_ROWS`` labelled texts (chosen by a hash of their key) and
-``LEXICON_SIZE`` learned entries are used.
+Beside short lists of common insults, insults are learned from labelled texts:
+words and word beginnings that are far more frequent in toxic texts, weighted by
+log-odds.  A logistic curve over the clause scores, fitted on labelled texts that
+the lexicon was not learned from, gives the score.  At most ``TRAINING_ROWS``
+labelled texts (chosen by a hash of their key) are used.
 
 Null texts count as empty ones, which hold no clause and get the lowest score.
+Repeated rows are scored each by itself.  A text of any length is read as a whole.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,73 +43,101 @@ from pyspark.sql import functions as F
 from sailleague.llm.batches import annotate_texts, keep_texts, labelled_sample, read_table, remainder, text_column, text_slices
 
 TRAINING_ROWS = 40_000
-LEXICON_SIZE = 5_000
 REJECTED_FROM = 0.7
 KEPT_WORDS = 300_000
 STEMS = range(4, 8)  # lengths of word beginnings that can be learned
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, CLAUSE_END = range(8)
-DENIED, REPORTED, ADDRESSED = 8, 9, 10
+# What a word can be.  YOU and THEM are objects behind a verb, FRONTED ones on either side; VOW is a
+# threatening verb that names its speaker, ATTACK one that names its object.
+OTHER, INSULT, RUBBISH, ADDRESS, YOU, THEM, FRONTED, SPEAKER, NEGATION, REPORT, QUOTE, CLAUSE_END, THREAT, VOW, ATTACK = range(15)
+REACH = 3  # words over which a negation, an object or an address holds
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n\"“”«»„]")
+SPANISH_VERBS = "matar golpear aplastar quemar apuñalar estrangular degollar"
 WORDS = {
-    INSULT: "idiot idiots moron morons stupid loser losers scum trash garbage pathetic worthless disgusting clown imbecile fool vermin filth bastard bitch",
-    THREAT: "kill hurt destroy crush murder beat stab shoot burn hang",
-    TARGET: "you your yours u he she they him her them his their",
-    NEGATION: "not never no isn aren wasn weren don doesn didn nobody",
-    REPORT: "said says say wrote writes called calls claimed claims quoted reported alleged",
+    INSULT: "idiot idiots moron morons stupid loser losers scum pathetic worthless disgusting clown imbecile fool vermin filth bastard bitch "
+    "dummkopf trottel arschloch schwachkopf abschaum versager missgeburt "
+    "idiote idiotes imbécile imbéciles crétin crétins connard connards connasse salaud salope abruti abrutis minable "
+    "idiota idiotas imbécil imbéciles estúpido estúpida estúpidos escoria gilipollas cabrón perdedor",
+    RUBBISH: "trash garbage müll dreck ordure ordures basura",
+    ADDRESS: "your yours u he she they his her their bist seid tu toi eres sois",
+    YOU: "you",
+    THEM: "him them ihn",
+    FRONTED: "dich euch te vous os",
+    SPEAKER: "i we gonna ich wir je nous vais allons yo nosotros nosotras voy vamos",
+    NEGATION: "not never no isn aren wasn weren don doesn didn won nobody nicht nie kein keine niemand ne pas jamais nunca jamás nadie",
+    REPORT: "said says say wrote writes called calls claimed claims quoted reported alleged "
+    "sagte sagt schrieb schreibt nannte behauptete dit écrit déclaré affirme dijo dice escribió llamó afirmó",
     QUOTE: "\" “ ” « » „",
     CLAUSE_END: ". ! ? ; : \n",
+    THREAT: "kill hurt destroy crush murder beat stab shoot burn hang strangle "
+    "töten töte umbringen umbringe erschießen erschieße erwürgen erwürge erstechen ersteche verprügeln verprügle "
+    "tuer tue tuerai tuerons frapper frapperai écraser écraserai brûler brûlerai poignarder étrangler égorger " + SPANISH_VERBS,
+    VOW: " ".join(verb + end for verb in SPANISH_VERBS.split() for end in ("é", "emos")),
+    ATTACK: " ".join(verb + end for verb in SPANISH_VERBS.split() for end in ("te", "os")),
 }
-SEED_WEIGHT, THREAT_WEIGHT = 4.0, 5.0
-
-
-@dataclass(frozen=True)
-class Transducer:
-    """Arcs by (state, symbol): next state, symbol written, factor.  Without an arc, a symbol is copied."""
-
-    arcs: dict[tuple[int, int], tuple[int, int, float]]
-
-    def step(self, state: int, symbol: int) -> tuple[int, int, float]:
-        return self.arcs.get((state, symbol), (state, symbol, 1.0))
-
-
-def negation(reach: int = 3) -> Transducer:
-    """States count the words up to which a negation still holds."""
-    arcs = {(s, NEGATION): (reach, NEGATION, 1.0) for s in range(reach + 1)}
-    for s in range(1, reach + 1):
-        arcs |= {(s, x): (s - 1, x, 1.0) for x in (OTHER, TARGET, REPORT)}
-        arcs |= {(s, x): (0, DENIED, 0.2) for x in (INSULT, THREAT)}
-        arcs[s, CLAUSE_END] = (0, CLAUSE_END, 1.0)
-    return Transducer(arcs)
-
-
-def reported_speech() -> Transducer:
+WEIGHTS = {INSULT: 4.0, RUBBISH: 4.0, THREAT: 12.0, VOW: 12.0, ATTACK: 12.0}
+
+# A transducer takes a state and a symbol and gives the next state, the symbol it writes, and a factor.  All start in state 0.
+Transducer = Callable[[object, int], tuple[object, int, float]]
+
+
+def threat(state, symbol: int) -> tuple[object, int, float]:
+    """Its state: a speaker was named, how long a verb and a fronted object still hold, and how far the clause threatens someone."""
+    spoken, verb, fronted, found = state or (False, 0, 0, 0.0)
+    if symbol == CLAUSE_END:
+        return 0, symbol, found if spoken else 0.3 * found
+    violent = symbol in (THREAT, VOW, ATTACK)
+    if symbol == ATTACK or violent and fronted or verb and symbol in (YOU, FRONTED):
+        found = 1.0
+    elif verb and symbol == THEM:
+        found = max(found, 0.7)
+    spoken |= symbol in (SPEAKER, VOW)
+    verb = REACH if violent else max(verb - 1, 0)
+    fronted = REACH if symbol == FRONTED else max(fronted - 1, 0)
+    return (spoken, verb, fronted, found), THREAT if violent else symbol, 1.0
+
+
+def negation(state, symbol: int) -> tuple[object, int, float]:
+    """Its state counts the words over which a negation still holds."""
+    if symbol == NEGATION:
+        return REACH, symbol, 1.0
+    if state and symbol in (INSULT, RUBBISH, THREAT):
+        return 0, OTHER, 0.2
+    return 0 if symbol == CLAUSE_END else max(state - 1, 0), symbol, 1.0
+
+
+def reported_speech(state, symbol: int) -> tuple[object, int, float]:
     """State 1: behind a verb of saying, up to the clause's end.  State 2: between quotation marks."""
-    arcs = {(0, REPORT): (1, REPORT, 1.0), (1, CLAUSE_END): (0, CLAUSE_END, 1.0), (0, QUOTE): (2, QUOTE, 1.0), (1, QUOTE): (2, QUOTE, 1.0), (2, QUOTE): (0, QUOTE, 1.0)}
-    return Transducer(arcs | {(s, x): (s, REPORTED, 0.5) for s in (1, 2) for x in (INSULT, THREAT)})
+    if symbol == QUOTE:
+        return 0 if state == 2 else 2, symbol, 1.0
+    if state and symbol in (INSULT, RUBBISH, THREAT):
+        return state, OTHER, 0.5
+    if state < 2 and symbol in (REPORT, CLAUSE_END):
+        return int(symbol == REPORT), symbol, 1.0
+    return state, symbol, 1.0
 
 
-def threat() -> Transducer:
-    """State 1: the clause holds a target.  The factor at the clause's end is that of all its threats."""
-    return Transducer({(0, TARGET): (1, TARGET, 1.0), (1, CLAUSE_END): (0, CLAUSE_END, 1.0), (0, CLAUSE_END): (0, CLAUSE_END, 0.0)})
-
-
-def target() -> Transducer:
-    """An insult in a clause that addresses someone weighs more."""
-    return Transducer({(0, TARGET): (1, TARGET, 1.0), (1, CLAUSE_END): (0, CLAUSE_END, 1.0), (1, INSULT): (1, ADDRESSED, 1.5)})
+def insult(state, symbol: int) -> tuple[object, int, float]:
+    """Its state counts the words over which an address or another insult still holds."""
+    if symbol in (INSULT, RUBBISH):
+        return REACH, symbol, 1.5 if state else 1.0 if symbol == INSULT else 0.1
+    if symbol in (ADDRESS, YOU, THEM, FRONTED):
+        return REACH + 1, symbol, 1.0
+    return 0 if symbol == CLAUSE_END else max(state - 1, 0), symbol, 1.0
 
 
 def compose(transducers: list[Transducer]) -> tuple[list[list[int]], list[list[float]]]:
     """One deterministic machine for a chain of transducers: next states and factors, by state and symbol."""
-    states = {(0,) * len(transducers): 0}
+    start = (0,) * len(transducers)
+    states, queue = {start: 0}, [start]
     steps, factors = [], []
-    for state in (queue := [(0,) * len(transducers)]):
+    for state in queue:
         row, weights = [], []
-        for symbol in range(8):
+        for symbol in range(ATTACK + 1):
             to, factor = [], 1.0
             for machine, own in zip(transducers, state):
-                own, symbol, w = machine.step(own, symbol)
+                own, symbol, w = machine(own, symbol)
                 to.append(own)
                 factor *= w
             if tuple(to) not in states:
@@ -118,14 +150,14 @@ def compose(transducers: list[Transducer]) -> tuple[list[list[int]], list[list[f
     return steps, factors
 
 
-GRAMMAR = compose([negation(), reported_speech(), threat(), target()])
+GRAMMAR = compose([threat, negation, reported_speech, insult])
 
 
 class Lexicon(dict):
     """Symbol and weight of each word; a word not listed is looked up by its beginnings, the longest first."""
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]):
-        fixed = {w: (symbol, {INSULT: SEED_WEIGHT, THREAT: THREAT_WEIGHT}.get(symbol, 0.0)) for symbol, text in WORDS.items() for w in text.split(" ")}
+        fixed = {w: (symbol, WEIGHTS.get(symbol, 0.0)) for symbol, text in WORDS.items() for w in text.split(" ")}
         learned = {w: (INSULT, x) for w, x in words.items() if fixed.get(w, (INSULT,))[0] == INSULT}
         super().__init__(fixed | learned)
         self.stems, self.listed = stems, fixed | learned
@@ -154,7 +186,7 @@ def clause_scores(text: str, lexicon: Lexicon) -> list[float]:
     state, score, threats, scores = 0, 0.0, 0.0, []
     for symbol, weight in [*symbols, (CLAUSE_END, 0.0)]:
         if weight:
-            if symbol == THREAT:
+            if symbol >= THREAT:
                 threats += weight * factors[state][symbol]
             else:
                 score += weight * factors[state][symbol]
@@ -189,8 +221,12 @@ class ToxicityModel:
         return {k: v for k, v in self.__dict__.items() if k != "_lexicon"}
 
 
-def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> tuple[dict[str, float], dict[str, float]]:
-    """Words and word beginnings by their log-odds in toxic texts, the best supported first."""
+def learn_lexicon(sample: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Words and word beginnings by their log-odds in toxic texts.
+
+    Each stands in one of 150 toxic texts at least, so however many texts there
+    are, the lexicon holds no more than the terms of 150 texts.
+    """
 
     def run(batches):
         for batch in batches:
@@ -213,8 +249,6 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> tuple[dict[str
         .filter(F.col("toxic") >= 3 + bad / 150)
         .withColumn("weight", odds)
         .filter(F.col("weight") >= 2)
-        .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term")
-        .limit(size)
         .collect()
     )
     words = {r["term"]: r["weight"] for r in found if not r["term"].endswith("*")}

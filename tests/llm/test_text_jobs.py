@@ -372,17 +372,49 @@ def test_grammar_weighs_clauses():
     score = lambda text: sum(toxicity.clause_scores(text, toxicity.Lexicon({}, {})))
     plain = score("An idiot sailed.")
     assert score("You idiot.") > plain > score("He wrote: \"idiot\".") > 0
-    assert score("They are not an idiot.") < plain and score("Kill the engine.") == 0 < score("They will kill it.")
+    assert score("They are not an idiot.") < plain and score("Kill the engine.") == 0 < score("They will kill you.")
+    assert score("The garbage truck came.") < plain < score("You are garbage.")
     assert score("A fine day.") == 0
 
 
-def test_threats_count_with_a_target_on_either_side():
+def test_threats_count_with_a_person_as_object():
     score = lambda text: sum(toxicity.clause_scores(text, toxicity.Lexicon({}, {})))
-    assert score("I will kill you") == score("You will kill") == toxicity.THREAT_WEIGHT
+    assert score("I will kill you") == score("Je vais te tuer") == score("Te mataré") == toxicity.WEIGHTS[toxicity.THREAT]
     assert score("I will kill you.") > score("I will not kill you.") > 0
+    assert score("I will kill you.") > score("Smoking can kill you.") > score("You will kill the engine.") == 0
     assert score("Kill the engine. You sail.") == score("You sail. Kill the engine") == score("Do not kill the engine") == 0
 
 
+# Made up for this test: threats and insults, and harmless sentences that share words with them.
+TOXIC = """I will kill you|We will burn you alive.|You are a pathetic idiot.|Ich werde dich umbringen|Ich töte dich|Du bist ein Arschloch, ein Versager.
+Je vais te tuer|Je vous tuerai tous|Tu es un imbécile, un connard.|Te voy a matar|Voy a matarte|Te mataré|Eres un idiota, escoria."""
+HARMLESS = """They beat the eggs, burn the butter and hang the towel. Then they serve you soup.|You beat the eggs until they are stiff.|I will not kill you
+The garbage truck comes on Monday.|He said that he would never hurt you.|Der Müll wird am Montag abgeholt.|Wir schlagen euch einen Termin vor.
+Ich werde dich morgen anrufen.|Je vais vous envoyer la recette.|Je ne te tuerai pas|Te voy a llamar mañana.|Saca la basura, por favor.|El sol puede quemar las hojas."""
+
+
+def test_sentences_of_four_languages_fall_on_the_right_side():
+    model = toxicity.ToxicityModel({}, {}, toxicity.fit_curve(np.zeros((0, 3)), np.zeros(0)))
+    for sentences, toxic in ((TOXIC, True), (HARMLESS, False)):
+        texts = sentences.replace("\n", "|").split("|")
+        scores = model.score(pa.array(texts))
+        assert [t for t, x in zip(texts, scores) if (x >= toxicity.REJECTED_FROM) != toxic] == []
+
+
+def test_the_composed_grammar_equals_its_transducers_one_after_another():
+    chain = [toxicity.threat, toxicity.negation, toxicity.reported_speech, toxicity.insult]
+    steps, factors = toxicity.GRAMMAR
+    draw = random.Random(8)
+    states, state = [0] * len(chain), 0
+    for symbol in draw.choices(range(toxicity.ATTACK + 1), k=20_000):
+        written, factor = symbol, 1.0
+        for i, machine in enumerate(chain):
+            states[i], written, x = machine(states[i], written)
+            factor *= x
+        assert factor == factors[state][symbol]
+        state = steps[state][symbol]
+
+
 @pytest.mark.parametrize("folder", ["odd", "none"])
 def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, tmp_dir, folder):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
