@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -368,6 +369,52 @@ def test_classifiers_on_held_out_texts(labelled, docs):
         assert getattr(module, score)(docs, unlearned).filter("score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def plain_statistics(text: str) -> list[float]:
+    """The quality classifier's statistics of one text, counted byte by byte."""
+    data = text.encode()
+    own, lines = words(text), [x for x in text.split("\n") if x]
+    visible = max(sum(len(w.encode()) for w in own), 1)
+    share = lambda test: math.sqrt(sum(map(test, data)) / (visible + 10))
+    letter_or_space = lambda b: b >= 128 or chr(b).isalnum() or chr(b) in " \t\n\v\f\r"
+    mark = lambda b: chr(b) in ".,;:?'\"()-"
+    capital = [65 <= b <= 90 for b in data]
+    return [
+        math.log1p(len(own)),
+        math.log1p(visible / max(len(own), 1)),
+        math.log((len(set(own)) + 1) / (len(own) + 1)) / math.log(len(own) + math.e),
+        math.sqrt(sum(a == b for a, b in zip(own, own[1:])) / max(len(own), 1)),
+        math.sqrt(1 - len(set(lines)) / max(len(lines), 1)),
+        math.sqrt(sum(a and b for a, b in zip(capital, capital[1:])) / (visible + 10)),
+        share(lambda b: not letter_or_space(b) and not mark(b)),
+        share(lambda b: 48 <= b <= 57),
+        share(mark),
+    ]
+
+
+def test_quality_equals_a_plain_discriminant(labelled):
+    rows = labelled.orderBy("doc_id").collect()
+    odd = ["", " \n", "A\nA\n\nb b B", "<b>12</b> ŚŚ # x-y", "THE END."]
+    x = np.array([plain_statistics(t) for t in [*(r.text for r in rows), *odd]])
+    assert np.allclose(x, quality.text_statistics(pa.array([*(r.text for r in rows), *odd])))
+
+    training = np.array([zlib.crc32(str(r.doc_id).encode()) % 3 != 1 for r in rows])
+    label = np.array([r.quality for r in rows])
+    groups = [x[: len(rows)][training & (label == k)] for k in (0, 1)]
+    n = sum(map(len, groups))
+    common = sum(len(g) * np.cov(g.T, bias=True) for g in groups) / n
+    target = 0.5 * common + 0.5 * np.diag(np.diag(common)) + 1e-4 * np.eye(len(common))
+    density = []
+    for g in groups:
+        weight = max(quality.SHRINK, min(1, 2 * len(common) / len(g)))
+        covariance = (1 - weight) * np.cov(g.T, bias=True) + weight * target
+        away = x[: len(rows)] - g.mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+        density.append(math.log(len(g) / n) - 0.5 * np.linalg.slogdet(covariance)[1] - 0.5 * distance)
+    want = 1 / (1 + np.exp(-np.clip(density[1] - density[0], -50, 50)))
+    found = quality.score_quality(labelled, quality.fit_quality(labelled, labelled.select("doc_id", "quality"))).orderBy("doc_id").collect()
+    assert np.allclose([r.score for r in found], want, atol=1e-6)
+
+
 def test_grammar_weighs_clauses():
     score = lambda text: sum(toxicity.clause_scores(text, toxicity.Lexicon({}, {})))
     plain = score("An idiot sailed.")
