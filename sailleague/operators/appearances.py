@@ -137,17 +137,23 @@ def appearances_from_roster_list(
     return apps, reject_reasons(keyed, regattas)
 
 
-def infer_appearances(roster: DataFrame, regatta_results: DataFrame) -> DataFrame:
+def infer_appearances(
+    roster: DataFrame, regatta_results: DataFrame, league: str | None = None, season: str | None = None, sailor_id: str | None = None
+) -> DataFrame:
     """Rounds each rostered sailor sailed, inferred from the team's results.
 
-    League and season come from the roster file name.  A row with a round is
+    League and season come from the roster file name.  A roster that gives the
+    league, season or sailor ID row by row is read by naming those columns; a
+    blank or a value that is no number where one is due counts as not given.  A row with a round is
     kept when the team has a result in that round; a row without one expands
     to every numbered round in which the team has a result.  The
     sailor ID hashes (league, code, full name, season); the appearance ID
     hashes (league, code, season, round, sailor ID).  The team's regatta
     place is attached.
     """
-    scanned = scan_rosters(roster)
+    given = lambda name, kind: strip_ws(F.col(name).cast("string")).try_cast(kind) if name else F.lit(None).cast(kind)
+    own_league = F.nullif(given(league, "string"), F.lit(""))
+    scanned = scan_rosters(roster, own_league, given(season, "int"), (given(sailor_id, "long").alias("given_id"),))
     full = squish(F.col("sailor"))
     rnd = F.regexp_extract(strip_ws(F.col("round")), "([0-9]+)", 1)
     rows = scanned.filter(usable_name(full)).select(
@@ -158,6 +164,7 @@ def infer_appearances(roster: DataFrame, regatta_results: DataFrame) -> DataFram
         code_key("club").alias("code_key"),
         full.alias("full_name"),
         F.when(rnd != "", rnd.try_cast("int")).alias("roster_round"),
+        "given_id",
     )
     results = regatta_results.select(
         "season", "league", "code_key", "round_no", "regatta_id", "variant_id", F.col("place").alias("regatta_place")
@@ -170,8 +177,8 @@ def infer_appearances(roster: DataFrame, regatta_results: DataFrame) -> DataFram
     joined = with_round.join(results, team_round).unionByName(
         rows.filter(F.col("roster_round").isNull()).join(results, ["season", "league", "code_key"])
     )
-    sailor_id = stable_id(roster_sailor_key("league", "code", "full_name", "season"))
-    with_ids = joined.select("*", sailor_id.alias("sailor_id"))
+    hashed_id = stable_id(roster_sailor_key("league", "code", "full_name", "season"))
+    with_ids = joined.select("*", F.coalesce("given_id", hashed_id).alias("sailor_id"))
     return with_ids.select(
         stable_id(appearance_key("league", "code", "season", "round_no", "sailor_id")).alias("appearance_id"),
         "sailor_id", "regatta_id", "variant_id", "code_key", "season", "league", "round_no",

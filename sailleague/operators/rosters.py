@@ -34,12 +34,13 @@ def _display_league(c: Column) -> Column:
     return F.regexp_replace(c, r"^([0-9]+)(\p{L})", "$1 $2")
 
 
-def scan_rosters(roster: DataFrame, league=None, season=None) -> DataFrame:
+def scan_rosters(roster: DataFrame, league=None, season=None, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Roster rows with league and season from the file name.
 
     ``Zawodnicy_<league>_<year>.csv`` gives both (underscores allowed in the
-    league, the typo ``Ekstraklsa`` corrected).  Arguments override the name;
-    without either the defaults are Ekstraklasa and 2024.
+    league, the typo ``Ekstraklsa`` corrected).  Arguments, values or columns,
+    override the name where they aren't null; without either the defaults are
+    Ekstraklasa and 2024.  Columns to ``keep`` are added.
     """
     fname = F.element_at(F.split("path", "/"), -1)
     named = fname.rlike(ROSTER_FILE)
@@ -51,6 +52,7 @@ def scan_rosters(roster: DataFrame, league=None, season=None) -> DataFrame:
         "path", "row_no", "sailor", "club", "round",
         F.coalesce(F.lit(league).cast("string"), lg, F.lit(DEFAULT_LEAGUE)).alias("league"),
         F.coalesce(F.lit(season).cast("int"), yr, F.lit(DEFAULT_SEASON)).alias("season"),
+        *keep,
     )
 
 

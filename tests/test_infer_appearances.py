@@ -92,3 +92,24 @@ def test_a_late_round_counts(spark):
     )
     found = appearances.infer_appearances(roster, results)
     assert sorted((r.row_no, r.round_no) for r in found.collect()) == [(0, 13), (1, 2), (1, 13)]
+
+
+def test_rows_can_give_their_league_season_and_sailor_id(spark):
+    """Made-up roster: what a row gives goes before the file name, and what it leaves blank doesn't."""
+    path = "Zawodnicy/2024/Zawodnicy_Ekstraklasa_2024.csv"
+    roster = spark.createDataFrame(
+        [(path, 0, "Ada Test", "ABC", "2", "1Liga", "2023", "42"),
+         (path, 1, "Jan Test", "ABC", "2", " ", None, "none"),
+         (path, 2, "Ewa Test", "ABC", "2", None, "soon", " 7 ")],
+        "path string, row_no int, sailor string, club string, round string, level string, year string, id string",
+    )
+    results = spark.createDataFrame(
+        [(2023, "1 Liga", "ABC", 2, 100, 7, 1), (2024, "Ekstraklasa", "ABC", 2, 200, 7, 3)],
+        "season int, league string, code_key string, round_no int, regatta_id long, variant_id long, place int",
+    )
+    found = {r.row_no: r for r in appearances.infer_appearances(roster, results, "level", "year", "id").collect()}
+    hashed = stable_id("zawodnik|liga_poziom=Ekstraklasa|klub=ABC|nazwisko_imie=Jan Test|rok=2024")
+    assert {n: (r.regatta_id, r.sailor_id) for n, r in found.items()} == {0: (100, 42), 1: (200, hashed), 2: (200, 7)}
+    assert found[0].appearance_id == stable_id("wystepowanie|liga_poziom=1 Liga|klub=ABC|rok=2023|runda=2|zawodnik=00000042")
+    from_file = {r.row_no: r.regatta_id for r in appearances.infer_appearances(roster, results).collect()}
+    assert from_file == {0: 200, 1: 200, 2: 200}
