@@ -38,7 +38,9 @@ def near_names(names: DataFrame, listed: DataFrame, most: int = MOST_EDITS) -> D
     """
     left = names.select("name_key", F.explode(texts_left(F.col("name_key"), most)).alias("left"))
     right = listed.select(F.col("name_key").alias("listed_key"), F.explode(texts_left(F.col("name_key"), most)).alias("left"))
-    pairs = left.join(right, "left").select("name_key", "listed_key").distinct()
+    # Texts left are some hundred times as many as names, which size estimates don't
+    # see, so neither side may be taken for small enough to broadcast.
+    pairs = left.join(right.hint("merge"), "left").select("name_key", "listed_key").distinct()
     return pairs.withColumn("distance", F.levenshtein("name_key", "listed_key", most)).filter(F.col("distance") >= 0)
 
 
