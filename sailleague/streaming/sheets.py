@@ -14,8 +14,9 @@ one that broke off anywhere is simply written again when the stream restarts:
 no row is lost or repeated.  A round or league season without rows gets a marker
 row, so it still replaces what earlier batches wrote; readers drop markers.
 
-The store is partitioned by season and league, and a batch reads only those that it
-touches.
+The store is partitioned by season and sorted by league within a file, so that the
+number of files doesn't grow with the number of leagues.  A batch finds the rounds and
+league seasons that it touches by joins, however many they are.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ def latest_versions(cells: DataFrame) -> DataFrame:
     return cells.withColumn("_newest", newest).filter(version == F.col("_newest")).drop("_newest", "batch")
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` are among them; NULL equals NULL."""
+    wanted = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns]).distinct()
+    return rows.join(wanted, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns]), "left_semi")
+
+
 def last_written(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows of each key from the last batch that wrote it."""
     newest = F.max("batch").over(Window.partitionBy(*key))
@@ -66,18 +73,15 @@ class SheetStreamState:
         no_round = keyed.filter(F.col("round_no").isNull()).select("path", "modified_at").distinct()
         no_round.write.mode("overwrite").parquet(f"{self.rejects}/{own}")
         arrived = keyed.filter(F.col("round_no").isNotNull())
-        arrived.repartition(*LEAGUE_SEASON).write.mode("overwrite").partitionBy(*LEAGUE_SEASON).parquet(f"{self.store}/{own}")
+        arrived.repartition("season").sortWithinPartitions(*LEAGUE_SEASON).write.mode("overwrite").partitionBy("season").parquet(f"{self.store}/{own}")
 
-        store = spark.read.schema(f"{CELL_SCHEMA}, round_no int, batch int, season int, league string").parquet(self.store).filter(F.col("batch") <= batch_id)
+        store = spark.read.schema(f"{CELL_SCHEMA}, league string, round_no int, batch int, season int").parquet(self.store).filter(F.col("batch") <= batch_id)
         rounds = store.filter(F.col("batch") == batch_id).select(*ROUND).distinct().cache()
-        touched = rounds.select(*LEAGUE_SEASON).distinct().collect()  # a few for each file of the batch
-        if touched:
-            here = reduce(lambda a, b: a | b, [F.col("season").eqNullSafe(r.season) & F.col("league").eqNullSafe(r.league) for r in touched])
-            wanted = reduce(lambda a, b: a & b, [store[c].eqNullSafe(rounds[c]) for c in ROUND])
-            versions = latest_versions(store.filter(here).join(rounds, wanted, "left_semi"))
+        if not rounds.isEmpty():
+            versions = latest_versions(among(store, rounds))
             self.round_results(versions).write.mode("overwrite").parquet(f"{self.results}/{own}")
 
-            table = standings.season_standings(self.read_results(spark, batch_id).filter(here))
+            table = standings.season_standings(among(self.read_results(spark, batch_id), rounds.select(*LEAGUE_SEASON)))
             markers = rounds.select(*LEAGUE_SEASON).distinct().select(*LEAGUE_SEASON, *[F.lit(None).cast(t).alias(c) for c, t in STANDING_FIELDS])
             table = table.select(*LEAGUE_SEASON, *[c for c, _ in STANDING_FIELDS]).unionByName(markers)
             table.write.mode("overwrite").parquet(f"{self.standings}/{own}")

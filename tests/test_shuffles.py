@@ -29,3 +29,11 @@ def test_shortened_names_are_never_broadcast(spark):
     near = suggestions.near_names(names, spark.createDataFrame([("ada tset",), ("jan nowak",)], "name_key string"))
     assert "BroadcastHashJoin" not in plan(near)
     assert [tuple(r) for r in near.collect()] == [("ada test", "ada tset", 2)]
+
+
+def test_stream_store_has_no_file_for_each_league(spark, tmp_dir):
+    cells = [cell for n in range(30) for cell in sheet(f"2030/Liga {n}/Runda 1/a - Hel.csv")]
+    spark.createDataFrame(cells, CELL_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in")
+    state = run_sheet_stream(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    assert len(glob.glob(f"{state.store}/**/*.parquet", recursive=True)) == 1
+    assert state.read_results(spark).count() == state.read_standings(spark).count() == 30
