@@ -37,3 +37,11 @@ def test_stream_store_has_no_file_for_each_league(spark, tmp_dir):
     state = run_sheet_stream(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
     assert len(glob.glob(f"{state.store}/**/*.parquet", recursive=True)) == 1
     assert state.read_results(spark).count() == state.read_standings(spark).count() == 30
+
+
+def test_pairs_of_teams_are_not_shuffled(spark):
+    rows = [(2030, "Liga", 1, race, code, place, False) for race in ("R1", "R2") for place, code in enumerate(("AAA", "BBB"), 1)]
+    results = spark.createDataFrame(rows, "season int, league string, round_no int, race_label string, code_key string, place int, imputed boolean")
+    table = comparisons.team_head_to_head(results)
+    assert dealt_by(table) == ["season, league"]
+    assert [tuple(r) for r in table.collect()] == [(2030, "Liga", "AAA", "BBB", 2, 2, 0, 0)]
