@@ -45,3 +45,10 @@ def test_pairs_of_teams_are_not_shuffled(spark):
     table = comparisons.team_head_to_head(results)
     assert dealt_by(table) == ["season, league"]
     assert [tuple(r) for r in table.collect()] == [(2030, "Liga", "AAA", "BBB", 2, 2, 0, 0)]
+
+
+def test_cells_are_shuffled_once_by_sheet(spark):
+    cells = spark.createDataFrame(2 * sheet("2030/Liga/Runda 1/a - Hel.csv"), CELL_SCHEMA)
+    scored = sheets.score_race_cells(cells)
+    assert dealt_by(scored) == ["path"]
+    assert [(int(r.place), r.penalty) for r in scored.collect()] == [(1, 1)]
