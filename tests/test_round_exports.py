@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from sailleague.sources.exports import merge_regatta_results, read_round_exports, write_round_exports
+from sailleague.sources.exports import merge_regatta_results, read_round_exports, write_round_exports, write_rounds, write_table
 
 SCHEMA = "team string, place int, season int, league string, round_no int"
 
@@ -44,6 +44,33 @@ def test_rewrite_replaces_only_written_rounds(spark, tmp_dir):
             assert fh.readline().strip() == "team,place"
 
 
+def test_rounds_are_written_as_spark_writes_them(spark, tmp_dir):
+    """Same folders and lines, but no process and checksum file for each round; an earlier export is replaced."""
+    key = "season int, league string, round_no int"
+    rows = [
+        ('KS "Fala", Puck', None, 2024, "A/B: 100% {x}", 1), ("", 1, 2024, "A/B: 100% {x}", 1), ("two\nlines \\", 2, None, "Łódzka Liga", 2), (" x ", 3, 2024, None, None),
+    ]
+    table = write_table(spark.createDataFrame(rows, f"team string, place int, {key}"), f"{tmp_dir}/table")
+    table.coalesce(1).write.option("header", True).partitionBy("season", "league", "round_no").csv(f"{tmp_dir}/spark")
+
+    def texts(root):
+        found = {}
+        for file in glob.glob(f"{root}/*/*/*/*.csv"):
+            with open(file, encoding="utf-8", newline="") as fh:
+                text = fh.read()
+            if text:
+                assert os.path.dirname(file) not in found
+                found[os.path.dirname(file)] = sorted(text.split("\n"))
+        return {os.path.relpath(folder, root): lines for folder, lines in found.items()}
+
+    want = texts(f"{tmp_dir}/spark")
+    write_rounds(table, f"{tmp_dir}/rounds")
+    assert len(want) == 3 and texts(f"{tmp_dir}/rounds") == want
+    assert not glob.glob(f"{tmp_dir}/rounds/*/*/*/.*")
+    write_rounds(table, f"{tmp_dir}/spark")
+    assert texts(f"{tmp_dir}/spark") == want
+
+
 def write_file(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
