@@ -304,8 +304,10 @@ def sort_lines_by_content(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataF
     value = lambda role: F.get("_fields", F.col(role) - 1)
     rows = found.filter(F.size("_fields") > 0)
     name, code = squish(value("name")), squish(value("code"))
-    roster = rows.filter("name IS NOT NULL AND code IS NOT NULL").select(name.alias("name"), code.alias("code"))
-    ids = rows.filter("name IS NOT NULL AND sailor_id IS NOT NULL").select(name.alias("name"), integral_number(value("sailor_id")).alias("sailor_id"))
+    # As rows of their own, texts are cleaned once, not again by each filter below.
+    cleaned = lambda *columns: F.inline(F.array(F.struct(*columns)))
+    roster = rows.filter("name IS NOT NULL AND code IS NOT NULL").select(cleaned(name.alias("name"), code.alias("code")))
+    ids = rows.filter("name IS NOT NULL AND sailor_id IS NOT NULL").select(cleaned(name.alias("name"), integral_number(value("sailor_id")).alias("sailor_id")))
     lacking = F.concat_ws(", ", *(F.when(F.col(role).isNull(), F.lit(role)) for role in roles))
     rejects = found.filter("name IS NULL OR (code IS NULL AND sailor_id IS NULL)").select("_file", lacking.alias("missing")).distinct()
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from sailleague.sources.exports import merge_regatta_results, read_round_exports, write_round_exports, write_rounds, write_table
+from sailleague.sources.exports import merge_regatta_results, read_by_header, read_round_exports, write_round_exports, write_rounds, write_table
 
 SCHEMA = "team string, place int, season int, league string, round_no int"
 
@@ -91,6 +91,14 @@ def test_exports_are_read_by_column_name(spark, tmp_dir):
     ]
 
 
+def test_csv_files_are_read_once(spark, tmp_dir):
+    write_file(tmp_dir, "a.csv", "team,place\nAZS,1\n")
+    rows = read_by_header(spark, tmp_dir)
+    write_file(tmp_dir, "a.csv", "team,place\nKBM,2\n")
+    assert [r._fields for r in rows.collect()] == [["AZS", "1"]]
+    assert not any(file.endswith("a.csv") for file in rows.inputFiles())
+
+
 def test_regatta_results_are_merged_by_column_name(spark, tmp_dir):
     flat = os.path.join(tmp_dir, "flat")
     write_file(flat, "a.csv", "regatta_id,place,row_no\n11,1,5\n")
