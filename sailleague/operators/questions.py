@@ -127,11 +127,12 @@ def sailor_regattas(appearances: DataFrame, regattas: DataFrame, sailor_id=None)
 def race_winner(race_results: DataFrame, regatta_id=None, race_no=None) -> DataFrame:
     """The winning team of each race: lowest place, then least code key, row."""
     rr = _eq(_eq(race_results, "regatta_id", regatta_id), "race_no", race_no)
-    best = F.min(F.struct("place", "code_key", "row_no", "race_id"))
+    # A filter on the place before the aggregate would score every cell twice.
+    best = F.min(F.when(F.col("place").isNotNull(), F.struct("place", "code_key", "row_no", "race_id")))
     return (
-        rr.filter(F.col("place").isNotNull())
-        .groupBy(*RACE_KEY)
+        rr.groupBy(*RACE_KEY)
         .agg(best.alias("w"))
+        .filter(F.col("w").isNotNull())
         .select(*RACE_KEY, "w.race_id", "w.code_key", "w.row_no", "w.place")
     )
 

@@ -7,6 +7,7 @@ import glob
 import re
 
 from sailleague.operators import comparisons, sheets, suggestions
+from sailleague.operators.results import race_results_detail
 from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
 
 
@@ -52,3 +53,10 @@ def test_cells_are_shuffled_once_by_sheet(spark):
     scored = sheets.score_race_cells(cells)
     assert dealt_by(scored) == ["path"]
     assert [(int(r.place), r.penalty) for r in scored.collect()] == [(1, 1)]
+
+
+def test_paths_are_taken_apart_once_for_each_sheet(spark, tmp_dir):
+    spark.createDataFrame(sheet("2030/Liga/Runda 1/a - Hel.csv"), CELL_SCHEMA).write.parquet(f"{tmp_dir}/cells")
+    results = race_results_detail(spark.read.parquet(f"{tmp_dir}/cells"))
+    assert not re.search(r"DataFilters: \[[^]]*split", plan(results))
+    assert [(r.season, r.league, r.round_no, r.code_key) for r in results.collect()] == [(2030, "Liga", 1, "AAA")]
