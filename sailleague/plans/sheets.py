@@ -46,8 +46,9 @@ def unpivot_race_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_headers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Canonical code, name and place cells per team row; sheets without a code column go to ``rejects`` under ``out_dir``."""
-    rows, rejects = sheets.conform_headers(sheet_cells(spark, folder))
-    write_table(rejects, f"{out_dir or new_run_dir(spark, 'conform_headers')}/rejects")
+    out = out_dir or new_run_dir(spark, "conform_headers")
+    rows, rejects = sheets.conform_headers(write_table(sheets.canonical_rows(sheet_cells(spark, folder)), f"{out}/_work/rows"))
+    write_table(rejects, f"{out}/rejects")
     return rows
 
 

@@ -8,6 +8,7 @@ import re
 
 from sailleague.operators import comparisons, sheets, suggestions
 from sailleague.operators.results import race_results_detail
+from sailleague.plans.sheets import conform_headers
 from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
 
 
@@ -60,3 +61,12 @@ def test_paths_are_taken_apart_once_for_each_sheet(spark, tmp_dir):
     results = race_results_detail(spark.read.parquet(f"{tmp_dir}/cells"))
     assert not re.search(r"DataFilters: \[[^]]*split", plan(results))
     assert [(r.season, r.league, r.round_no, r.code_key) for r in results.collect()] == [(2030, "Liga", 1, "AAA")]
+
+
+def test_rows_and_rejected_sheets_come_from_one_pass(spark, tmp_dir):
+    cells = sheet("2030/Liga/Runda 1/a - Hel.csv") + [("2030/Liga/Runda 2/b.csv", 1, i, "Klub", "Klub B", dt.datetime(2030, 5, 1)) for i in (0, 1)]
+    spark.createDataFrame(cells, CELL_SCHEMA).write.parquet(f"{tmp_dir}/sheet_cells.parquet")
+    rows = conform_headers(spark, tmp_dir, f"{tmp_dir}/out")
+    assert "sheet_cells.parquet" not in plan(rows)
+    assert [tuple(r) for r in rows.collect()] == [("2030/Liga/Runda 1/a - Hel.csv", 1, "AAA", "Klub A", "1")]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out/rejects").collect()] == [("2030/Liga/Runda 2/b.csv", "no code column", 2)]
