@@ -112,16 +112,25 @@ def stable_id_keys(cells: DataFrame) -> DataFrame:
     Every sheet with a round number counts here, displaced or not; a sheet
     without a code column gives its team rows an empty code key.
     """
-    a = sheets.annotate_cells(sheets.dedupe_cells(cells))
-    f = sheets.path_fields("path")
-    a = a.select("*", f["season"].alias("season"), f["league"].alias("league"), f["round_no"].alias("round_no"))
-    a = a.filter(F.col("round_no").isNotNull())
-    tree = sheets.scan_result_tree(cells).filter(F.col("round_no").isNotNull())
+    h = F.col("h")
+    # The header alone makes a race column, so only each sheet's headers are dealt out,
+    # and a path is taken apart once for each sheet.
+    headers = cells.select("path", "header").distinct().groupBy("path").agg(F.collect_list("header").alias("headers"))
+    fields = F.struct(*[column.alias(name) for name, column in sheets.path_fields("path").items()])
+    tree = headers.select("headers", F.inline(F.array(fields))).filter("round_no IS NOT NULL")
     regatta = tree.select(F.lit("regatta").alias("kind"), regatta_key("league", "season", "round_no").alias("key_text"))
-    race = a.filter(F.col("role").isin("race", "final")).dropDuplicates(["path", "col_no"]).select(
-        F.lit("race").alias("kind"), race_key("league", "season", "round_no", "race_no", "h").alias("key_text")
+    columns = tree.select("league", "season", "round_no", F.explode("headers").alias("header")).select("*", sheets.clean_header("header").alias("h"))
+    races = columns.select("*", sheets.race_role(h).alias("role")).filter("role IS NOT NULL")
+    race = races.select(
+        F.lit("race").alias("kind"), race_key("league", "season", "round_no", sheets.race_number_of(F.col("role"), h), "h").alias("key_text")
     )
-    variant = a.filter("row_first").select(
+    # A variant needs the code and name columns alone.  A row without any such cell has an empty code and name.
+    teams = sheets.annotate_cells(sheets.dedupe_cells(sheets.team_cells(cells))).filter("row_first")
+    has_team = F.coalesce(F.max(sheets.is_team_header(sheets.clean_header("header"))), F.lit(False))
+    bare = cells.groupBy("path", "row_no").agg(has_team.alias("has_team")).filter("NOT has_team")
+    no_text = F.lit(None).cast("string")
+    named = teams.select("path", "row_code", "row_name").unionByName(bare.select("path", no_text.alias("row_code"), no_text.alias("row_name")))
+    variant = named.select("row_code", "row_name", F.inline(F.array(fields))).filter("round_no IS NOT NULL").select(
         F.lit("variant").alias("kind"),
         variant_key(clean_name(F.col("row_name")), code_key(F.col("row_code"))).alias("key_text"),
     )
