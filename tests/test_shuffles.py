@@ -8,6 +8,7 @@ import re
 
 from sailleague.operators import comparisons, sheets, suggestions
 from sailleague.operators.results import race_results_detail
+from sailleague.plans.maintenance import assign_row_ids
 from sailleague.plans.sheets import assign_stable_ids, conform_headers
 from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
 
@@ -81,3 +82,10 @@ def test_ids_are_minted_without_dealing_out_race_cells(spark, tmp_dir):
     assert sorted((r.kind, r.key_text.split("|")[-1] if r.kind == "variant" else r.key_text.split("|")[2]) for r in ids.collect()) == [
         ("race", "index=1"), ("race", "index=2"), ("regatta", "rok=2030"), ("regatta", "rok=2030"), ("variant", "Skrot="), ("variant", "Skrot=AAA"),
     ]
+
+
+def test_race_results_are_built_once_to_be_numbered(spark, tmp_dir):
+    spark.createDataFrame(sheet("2030/Liga/Runda 1/a - Hel.csv"), CELL_SCHEMA).write.parquet(f"{tmp_dir}/sheet_cells.parquet")
+    numbered = assign_row_ids(spark, tmp_dir)
+    assert "sheet_cells.parquet" not in plan(numbered)
+    assert [r.result_id for r in numbered.collect()] == [1]
