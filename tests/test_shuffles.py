@@ -9,7 +9,7 @@ import re
 from sailleague.operators import comparisons, sheets, suggestions
 from sailleague.operators.results import race_results_detail
 from sailleague.plans.maintenance import assign_row_ids
-from sailleague.plans.sheets import assign_stable_ids, conform_headers
+from sailleague.plans.sheets import assign_stable_ids, audit_sheet_totals, conform_headers
 from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
 
 
@@ -89,3 +89,12 @@ def test_race_results_are_built_once_to_be_numbered(spark, tmp_dir):
     numbered = assign_row_ids(spark, tmp_dir)
     assert "sheet_cells.parquet" not in plan(numbered)
     assert [r.result_id for r in numbered.collect()] == [1]
+
+
+def test_written_and_scored_totals_come_from_one_pass(spark, tmp_dir):
+    path = "Puchar/Liga/Runda 1/a - Hel.csv"  # a folder that names no season
+    cells = sheet(path) + [(path, 1, 4, "Σ", "7", dt.datetime(2030, 5, 1))]
+    spark.createDataFrame(cells, CELL_SCHEMA).write.parquet(f"{tmp_dir}/sheet_cells.parquet")
+    wrong = audit_sheet_totals(spark, tmp_dir)
+    assert plan(wrong).count("REPARTITION_BY_COL") == 1
+    assert [(r.season, r.code_key, int(r.written_total), int(r.scored_total), r.total_wrong, r.place_wrong) for r in wrong.collect()] == [(None, "AAA", 7, 1, True, False)]
