@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sailleague.operators import clubs, questions, results, survey
+from sailleague.session import new_run_dir
+from sailleague.sources.exports import write_table
 from sailleague.sources.tables import club_registry, sailor_master, sheet_cells, survey_answers
 
 
@@ -85,7 +87,9 @@ def boat_average_place(spark: SparkSession, folder: str, regatta_id=None) -> Dat
 
 def best_sailor_on_worst_boat(spark: SparkSession, folder: str, regatta_id=None) -> DataFrame:
     """Per regatta, the worst boat and the best sailor who sailed it."""
-    rr = _race_results(spark, folder)
+    rr = _race_results(spark, folder).select("regatta_id", "code_key", *questions.RACE_KEY, "row_no", "place", "penalty", "boat_no")
+    # Boats, their worst and the crews are all read from the results, so these are written once and not built each time.
+    rr = write_table(rr, new_run_dir(spark, "race_results"))
     crew = questions.crew_results(_apps(spark, folder), rr)
     return questions.best_sailor_on_worst_boat(rr, crew, regatta_id)
 

@@ -9,7 +9,8 @@ import re
 from sailleague.operators import comparisons, sheets, suggestions
 from sailleague.operators.results import race_results_detail
 from sailleague.plans.maintenance import assign_row_ids
-from sailleague.plans.sheets import assign_stable_ids, audit_sheet_totals, conform_headers
+from sailleague.plans.questions import best_sailor_on_worst_boat
+from sailleague.plans.sheets import assign_stable_ids, audit_sheet_totals, build_regattas, conform_headers
 from sailleague.streaming.sheets import CELL_SCHEMA, run_sheet_stream
 
 
@@ -91,6 +92,16 @@ def test_race_results_are_built_once_to_be_numbered(spark, tmp_dir):
     assert [r.result_id for r in numbered.collect()] == [1]
 
 
+def test_race_results_are_built_once_for_boats_and_crews(spark, tmp_dir):
+    spark.createDataFrame(sheet("2030/Liga/Runda 1/a - Hel.csv"), CELL_SCHEMA).write.parquet(f"{tmp_dir}/sheet_cells.parquet")
+    regatta = build_regattas(spark, tmp_dir).first().regatta_id
+    answers = [("7", str(regatta), "aaa", "1", "nie"), ("5", str(regatta), "AAA", "1", "nie")]
+    spark.createDataFrame(answers, "sailor_ref string, regatta_ref string, code string, regatta_place string, training string").write.parquet(f"{tmp_dir}/survey_answers.parquet")
+    worst = best_sailor_on_worst_boat(spark, tmp_dir)
+    assert "sheet_cells.parquet" not in plan(worst)
+    assert [(r.regatta_id, r.boat, r.boat_avg_place, r.sailor_id, r.sailor_avg_place) for r in worst.collect()] == [(regatta, "AAA", 1.0, 5, 1.0)]
+
+
 def test_written_and_scored_totals_come_from_one_pass(spark, tmp_dir):
     path = "Puchar/Liga/Runda 1/a - Hel.csv"  # a folder that names no season
     cells = sheet(path) + [(path, 1, 4, "Σ", "7", dt.datetime(2030, 5, 1))]
